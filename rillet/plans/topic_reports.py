@@ -84,6 +84,17 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     return T.topic_scan(_log(spark, folder))
 
 
+def payments_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed payments as keyless JSON messages, keyed by their source partition and offset.
+
+    A null column is left out of its message; ``rillet.sources.publish.publish_rows`` appends
+    such messages to a topic folder, one per line.
+    """
+    typed = _typed(spark, folder, "payments")
+    return typed.select("msg_partition", "msg_offset",
+                        F.to_json(F.struct(*[F.col(c) for c, _ in T.PAYMENTS])).alias("value"))
+
+
 def payments_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One payment per pay_id (producer retries dropped), with its number of copies."""
     return T.payments_dedup(_typed(spark, folder, "payments"))
