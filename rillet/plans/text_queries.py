@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from rillet.functions.tokenize import tokens
 from rillet.operators import text as X
+from rillet.plans.topic_reports import approx_distinct
 from rillet.sources.tables import read_table
 from rillet.sources.text import read_counts, read_text_lines, write_counts
 
-# Relative standard error of the distinct-token sketch: four errors fit in the 2% allowed.
-DISTINCT_RSD = 0.005
 # Share of all occurrences that makes a token frequent.
 FREQUENT_SHARE = 0.001
 
@@ -58,10 +57,10 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct word tokens and exact number of occurrences.
 
-    One global aggregate: each task keeps a HyperLogLog++ sketch and a count, merged once.
+    One global aggregate: each task keeps a HyperLogLog sketch and a count, merged once.
     """
     words = _files(spark, folder).select(F.explode(tokens(F.col("body"), "words")).alias("t"))
-    return words.agg(F.approx_count_distinct("t", DISTINCT_RSD).alias("n_distinct_est"),
+    return words.agg(approx_distinct(F.col("t")).alias("n_distinct_est"),
                      F.count(F.lit(1)).alias("n_tokens"))
 
 

@@ -8,7 +8,7 @@ task, not a third of the input in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import topics as T
@@ -19,8 +19,15 @@ from rillet.sources.tables import read_table
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
-# Relative standard error of the distinct-count sketches: four errors fit in the 2% allowed.
-DISTINCT_RSD = 0.005
+# log2 of the buffer size of the HyperLogLog distinct-count sketches: relative standard error
+# about 1.04 / 2**8 = 0.4%, so five errors fit in the 2% allowed. The sketch is one binary
+# buffer per group, merged across tasks, and counts small sets exactly.
+SKETCH_LG_K = 16
+
+
+def approx_distinct(col: Column) -> Column:
+    """Estimated number of distinct non-null values (HyperLogLog sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -201,8 +208,7 @@ def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
         F.col("user_name").isNotNull() & F.col("ts_us").isNotNull())
     return (l.groupBy(utc_day().alias("day"))
             .agg(F.count(F.lit(1)).alias("n_logins"),
-                 F.approx_count_distinct(F.lower(trim_spaces("user_name")), DISTINCT_RSD)
-                 .alias("users_est")))
+                 approx_distinct(F.lower(trim_spaces("user_name"))).alias("users_est")))
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +219,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = _log(spark, folder)
     keys = (log.groupBy("topic")
-            .agg(F.approx_count_distinct("msg_key", DISTINCT_RSD).alias("keys_est")))
+            .agg(approx_distinct(F.col("msg_key")).alias("keys_est")))
     messages = (log.select(*T.MESSAGE_KEY).dropDuplicates(T.MESSAGE_KEY)
                 .groupBy("topic").agg(F.count(F.lit(1)).alias("n_messages")))
     return messages.join(keys, "topic").select("topic", "n_messages", "keys_est")
