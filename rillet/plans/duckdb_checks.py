@@ -2,7 +2,7 @@
 
 ``typed_topic_cte(topic, columns)`` yields a CTE named after the topic with the same rows as
 ``rillet.operators.topics.typed_topic``: one row per (partition, offset), malformed messages left
-out. Query modules prepend it to their own reference SQL.
+out. Query modules prepend it to their own check SQL.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Library queries compared with their DuckDB reference SQL at sf0.01 and on the odd tables."""
+"""Library queries compared with their DuckDB check SQL at sf0.01 and on the odd tables."""
 
 import pytest
 
