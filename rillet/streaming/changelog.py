@@ -73,9 +73,6 @@ class ChangelogJob:
         rows = spark.read.schema(full).parquet(self.state_folder(name))
         return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def append_history(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.state_folder(name)}/batch_id={batch_id}")
-
     def run(self, stream: DataFrame,
             handler: Callable[[DataFrame, int], None],
             available_now: bool = True) -> StreamingQuery:
