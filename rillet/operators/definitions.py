@@ -46,13 +46,17 @@ def decode_definitions(log: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("value"), DEFINITION_SCHEMA, _JSON_OPTIONS)
     staged = one_per_seq.select("session", "seq", "sent_at", "value", parsed.alias("d"))
     raw = F.col("value")
-    is_object = (F.try_parse_json(raw).isNotNull() & raw.rlike(r"^[ \t\r\n]*\{"))
+    variant = F.try_parse_json(raw)
+    is_object = (variant.isNotNull() & raw.rlike(r"^[ \t\r\n]*\{"))
     decodes = (raw.isNotNull() & (raw != "") & F.col("d").isNotNull()
                & (F.col(f"d.{_CORRUPT}").isNull() | is_object))
+    # The JSON reader turns any scalar into text; a table name must be a JSON string.
+    name_type = F.schema_of_variant(F.variant_get(variant, "$.tblName", "variant"))
+    name_is_text = name_type.isNull() | (name_type == "STRING")
     return staged.select(
         "session", "seq", "sent_at", decodes.alias("decodes"),
         F.when(decodes, F.col("d.schema")).alias("namespace"),
-        F.when(decodes, F.col("d.tblName")).alias("table_name"),
+        F.when(decodes & name_is_text, F.col("d.tblName")).alias("table_name"),
         F.when(decodes, F.col("d.filedNameList")).alias("names"),
         F.when(decodes, F.col("d.filedTypeList")).alias("types"))
 

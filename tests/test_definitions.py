@@ -31,12 +31,13 @@ ROWS = [
     ("s2", 12, msg("t", ["z"], ["string"], ', "extra": 1')),
     ("s1", 13, None),
     ("s1", 14, '[{"tblName":"t"}]'),
+    ("s1", 15, '{"tblName":123,"filedNameList":["a"],"filedTypeList":["int"]}'),
 ]
 
 
 def test_validation_reasons(spark):
     got = {r["seq"]: r for r in D.validate_definitions(_log(spark, ROWS)).collect()}
-    assert len(got) == 14
+    assert len(got) == 15
     assert got[1]["error"] is None and got[1]["column_types"] == ["int", "string"]
     assert got[2]["column_types"] == ["int", "long", "float", "double", "byte", "string"]
     assert got[3]["error"] == "bad_type"
@@ -50,6 +51,7 @@ def test_validation_reasons(spark):
     assert got[12]["error"] is None
     assert got[13]["error"] == "not_json"
     assert got[14]["error"] == "not_json"
+    assert got[15]["error"] == "no_table_name" and got[15]["table_name"] is None
 
 
 def test_catalog_keeps_last_valid(spark):

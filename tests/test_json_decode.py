@@ -17,6 +17,8 @@ CASES = [
     ('{"id":3000000000,"name":"f"}', None, "bad_field"),
     ('{"id":1,"b":200}', None, "bad_field"),
     ('{"d":"1.5"}', None, "bad_field"),
+    ('{"d":"NaN"}', None, "bad_field"),
+    ('{"d":NaN}', None, "not_json"),
     ('{bad', None, "not_json"),
     ("{'id':1}", None, "not_json"),
     ("   ", None, "not_json"),
