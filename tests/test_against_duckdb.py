@@ -8,7 +8,7 @@ from rillet.plans import text_queries as X
 from rillet.plans import topic_reports as R
 from rillet.plans import topic_sql as Q
 
-TABLES = ["topic_messages", "table_defs", "text_files"]
+TABLES = ["topic_messages", "table_defs", "sql_requests", "text_files"]
 
 PAIRS = {
     "sql_project": (Q.sql_project, Q.PAYMENT_COLUMNS_DUCKDB),
@@ -40,6 +40,7 @@ PAIRS = {
     "device_metric_hourly": (R.device_metric_hourly, R.DEVICE_METRIC_HOURLY_DUCKDB),
     "failed_login_users": (R.failed_login_users, R.FAILED_LOGIN_USERS_DUCKDB),
     "table_def_validate": (C.table_def_validate, C.TABLE_DEF_VALIDATE_DUCKDB),
+    "statement_table_binding": (C.statement_table_binding, C.STATEMENT_TABLE_BINDING_DUCKDB),
     "word_count": (X.word_count, X.WORD_COUNT_DUCKDB),
     "token_count": (X.token_count, X.TOKEN_COUNT_DUCKDB),
     "first_line": (X.first_line, X.FIRST_LINE_DUCKDB),
@@ -55,3 +56,16 @@ def test_matches_duckdb(spark, scale, name):
     got = rows_of_spark(fn(spark, folder))
     want = rows_of_duckdb(sql, folder, TABLES)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("bucket_us", [1_000_000, 60_000_000, 86_400_000_000])
+def test_binding_bucket_width_does_not_matter(spark, bucket_us):
+    from conftest import data_dir
+    from rillet.operators import definitions as D
+    from rillet.sources.tables import read_table
+    folder = data_dir("sf0.01")
+    got = rows_of_spark(C.visible_tables(
+        D.validate_definitions(read_table(spark, folder, "table_defs")),
+        read_table(spark, folder, "sql_requests"), bucket_us))
+    want = rows_of_duckdb(C.STATEMENT_TABLE_BINDING_DUCKDB, folder, TABLES)
+    assert got == want, diff(got, want)
