@@ -68,7 +68,7 @@ SELECT pay_id,
             WHEN amount < 500 THEN 'medium'
             ELSE 'large' END AS size_class,
        COALESCE(NULLIF(TRIM(BOTH ' ' FROM currency), ''), 'n/a') AS currency_clean,
-       CAST(amount AS BIGINT) AS amount_int,
+       TRY_CAST(amount AS BIGINT) AS amount_int,
        ts_us DIV 1000000 AS ts_s
 FROM payments
 """
@@ -78,7 +78,7 @@ SELECT pay_id,
             WHEN amount < 50 THEN 'small' WHEN amount < 500 THEN 'medium'
             ELSE 'large' END AS size_class,
        COALESCE(NULLIF(TRIM(currency, ' '), ''), 'n/a') AS currency_clean,
-       CAST(trunc(amount) AS BIGINT) AS amount_int,
+       TRY_CAST(trunc(amount) AS BIGINT) AS amount_int,
        CAST(trunc(ts_us / 1000000) AS BIGINT) AS ts_s
 FROM payments
 """

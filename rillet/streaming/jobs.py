@@ -103,10 +103,7 @@ def failed_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> Strea
     """
     stream = distinct_log_stream(log_stream, ["payments"])
     typed = typed_rows(stream, "payments")
-    changes = typed.where(F.col("status") == "failed").select(
-        F.lit(True).alias(IS_ADD), *PAYMENT_KEYS)
-    return (changes.writeStream.format("parquet").option("checkpointLocation", job.checkpoint)
-            .option("path", job.changes).trigger(availableNow=True).start())
+    return append_changelog(typed.where(F.col("status") == "failed").select(*PAYMENT_KEYS), job)
 
 
 def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
@@ -346,3 +343,79 @@ def maintain_catalog(defs_stream: DataFrame, job: ChangelogJob) -> StreamingQuer
 
 def read_catalog(spark: SparkSession, job: ChangelogJob) -> DataFrame:
     return latest_state(spark, job, "catalog", CATALOG_SCHEMA)
+
+
+# ---------------------------------------------------------------- generic changelogs
+
+def append_changelog(changes_of_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
+    """Changelog of an insert-only streaming query (filters, projections, UNION ALL, unnest):
+    every result row is an add, written once per micro-batch by a Parquet file sink."""
+    signed = changes_of_stream.select(F.lit(True).alias(IS_ADD), *changes_of_stream.columns)
+    return (signed.writeStream.format("parquet").option("checkpointLocation", job.checkpoint)
+            .option("path", job.changes).trigger(availableNow=True).start())
+
+
+class TableFeed:
+    """A view of a query: the topic it is read from, its declared columns and, for keyed
+    changelogs, the column that partitions the query (rows of different keys never meet)."""
+
+    def __init__(self, topic: str, columns: Columns | None = None, key: str | None = None):
+        self.topic = topic
+        self.columns = columns if columns is not None else TOPIC_COLUMNS[topic]
+        self.key = key
+
+
+def _folder_name(name: str) -> str:
+    return "table_" + "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in name)
+
+
+def query_changelog(log_stream: DataFrame, job: ChangelogJob, tables: dict[str, TableFeed],
+                    sql: str, result_key: str | None = None) -> StreamingQuery:
+    """Changelog of any query over topic tables: each micro-batch re-evaluates the query and
+    diffs it with the previous result (``exceptAll`` both ways).
+
+    Without ``result_key`` every batch recomputes the query over all input so far. With it —
+    the output column that carries the partitioning key of every feed — only keys touched by
+    the batch are recomputed: inputs and the stored result are restricted to those keys with
+    a null-safe semi join, and the rest of the stored result is kept as it is.
+    """
+    from rillet.plans.session_sql import run_sql
+
+    spark = log_stream.sparkSession
+    topics = sorted({feed.topic for feed in tables.values()})
+    stream = distinct_log_stream(log_stream, topics)
+    keyed = result_key is not None
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_rows, history = {}, {}
+        for name, feed in tables.items():
+            folder = _folder_name(name)
+            rows = typed_rows(batch, feed.topic, feed.columns).drop("msg_partition", "msg_offset")
+            new_rows[name] = _stage(spark, job, rows, folder, batch_id)
+            history[name] = job.history(spark, folder, batch_id + 1, new_rows[name].schema)
+        inputs = history
+        touched = None
+        if keyed:
+            keys = [new_rows[n].select(F.col(f.key).alias("__key")) for n, f in tables.items()]
+            touched = keys[0]
+            for k in keys[1:]:
+                touched = touched.unionByName(k)
+            touched = _stage(spark, job, touched.distinct(), "touched_keys", batch_id)
+            inputs = {n: history[n].join(touched, history[n][f.key].eqNullSafe(touched["__key"]),
+                                         "left_semi") for n, f in tables.items()}
+        result = run_sql(spark, inputs, sql)
+        result = _stage(spark, job, result, "recomputed", batch_id)
+        old = job.read_state(spark, "result", batch_id, result.schema)
+        if keyed:
+            on = old[result_key].eqNullSafe(touched["__key"])
+            old_part = old.join(touched, on, "left_semi")
+            kept = old.join(touched, on, "left_anti")
+            new_result = kept.unionByName(result)
+        else:
+            old_part, new_result = old, result
+        changes = (signed_rows(result.exceptAll(old_part), True)
+                   .unionByName(signed_rows(old_part.exceptAll(result), False)))
+        job.write_changes(changes, batch_id)
+        job.write_state(spark, new_result, "result", batch_id)
+
+    return job.run(stream, handle)

@@ -183,3 +183,30 @@ def test_worked_example_group_count(spark):
                      {(False, "a", 2), (True, "a", 4), (True, None, 1)}]
     having = _run_steps(spark, _count_having(lambda r: r["n"] < 2), batches)
     assert having == [{(True, "a", 1), (True, "b", 1)}, {(False, "a", 1)}, {(True, None, 1)}]
+
+
+def _query_changelog_folds(spark, sql, feeds, schema, result_key=None):
+    root = _log_folder(spark, FILES)
+    job = _job()
+    run_to_end(J.query_changelog(_stream(spark, root), job, feeds, sql, result_key))
+    expected = run_sql(spark, _views(spark, _batch_log(spark, root)), sql)
+    _check(spark, job, schema, expected)
+
+
+def test_keyed_query_changelog_outer_join(spark):
+    feeds = {"payments": J.TableFeed("payments", key="account_id"),
+             "accounts": J.TableFeed("accounts", key="account_id")}
+    _query_changelog_folds(spark, Q.PAYMENTS_WITH_ACCOUNTS_SQL, feeds, OUTER_JOIN_SCHEMA,
+                           result_key="account_id")
+
+
+def test_keyless_query_changelog_nested_aggregate(spark):
+    feeds = {"payments": J.TableFeed("payments")}
+    _query_changelog_folds(spark, Q.PAYMENT_COUNT_DISTRIBUTION_SQL, feeds, DISTRIBUTION_SCHEMA)
+
+
+def test_keyed_query_changelog_anti_join(spark):
+    feeds = {"payments": J.TableFeed("payments", key="account_id"),
+             "accounts": J.TableFeed("accounts", key="account_id")}
+    _query_changelog_folds(spark, Q.UNKNOWN_ACCOUNT_PAYMENTS_SQL, feeds, UNMATCHED_SCHEMA,
+                           result_key="account_id")
