@@ -61,9 +61,11 @@ def ingest_topic(log_stream: DataFrame, topic: str, job: ChangelogJob,
     columns = columns if columns is not None else TOPIC_COLUMNS[topic]
     stream = distinct_log_stream(log_stream, [topic])
 
+    spark = log_stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_json(batch, columns, keep=MESSAGE_KEY, raw_as="__message")
-        decoded = decoded.persist()
+        decoded = _stage(spark, job, decode_json(batch, columns, keep=MESSAGE_KEY,
+                                                 raw_as="__message"), "decoded", batch_id)
         (decoded.where(F.col("malformed_reason").isNull())
          .select("msg_partition", "msg_offset", *[c for c, _ in columns])
          .write.mode("overwrite").parquet(f"{job.root}/typed/batch_id={batch_id}"))
@@ -71,7 +73,6 @@ def ingest_topic(log_stream: DataFrame, topic: str, job: ChangelogJob,
          .select(*MESSAGE_KEY, F.col("malformed_reason").alias("reason"),
                  F.col("__message").alias("value"))
          .write.mode("overwrite").parquet(f"{job.root}/quarantine/batch_id={batch_id}"))
-        decoded.unpersist()
 
     return job.run(stream, handle)
 

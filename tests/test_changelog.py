@@ -210,3 +210,55 @@ def test_keyed_query_changelog_anti_join(spark):
              "accounts": J.TableFeed("accounts", key="account_id")}
     _query_changelog_folds(spark, Q.UNKNOWN_ACCOUNT_PAYMENTS_SQL, feeds, UNMATCHED_SCHEMA,
                            result_key="account_id")
+
+
+def _append_files(spark, root, files, first_index):
+    more = _log_folder(spark, files)
+    for name in sorted(os.listdir(os.path.join(more, "log"))):
+        os.link(os.path.join(more, "log", name),
+                os.path.join(root, "log", f"{int(name[:4]) + first_index:04d}.parquet"))
+
+
+def test_typed_ingest_resumes_without_loss_or_repeat(spark):
+    root = _log_folder(spark, FILES[:2])
+    job = _job()
+    run_to_end(J.ingest_topic(_stream(spark, root), "payments", job))
+    _append_files(spark, root, FILES[2:], 2)
+    run_to_end(J.ingest_topic(_stream(spark, root), "payments", job))
+    got = J.read_ingested(spark, job, "payments")
+    want = typed_topic(_batch_log(spark, root), "payments")
+    assert Counter(got.collect()) == Counter(want.collect())
+    quarantined = spark.read.parquet(f"{job.root}/quarantine").collect()
+    assert [(r["msg_offset"], r["reason"]) for r in quarantined] == [(1, "not_json")]
+
+
+def test_catalog_stream_resumes(spark):
+    from rillet.operators import definitions as D
+    from rillet.sources.tables import TABLE_DEFS_SCHEMA
+
+    def defs(rows):
+        return spark.createDataFrame([(s, q, None, v) for s, q, v in rows], TABLE_DEFS_SCHEMA)
+
+    # Made-up definition messages: redefinitions, a bad one and a repeated delivery.
+    batches = [
+        [("s1", 1, '{"tblName":"t","filedNameList":["a"],"filedTypeList":["int"]}'),
+         ("s2", 2, '{"tblName":"t","filedNameList":["b"],"filedTypeList":["long"]}')],
+        [("s1", 3, '{"tblName":"t","filedNameList":["a","b"],"filedTypeList":["int","string"]}'),
+         ("s1", 4, '{"tblName":"u","filedNameList":["a"],"filedTypeList":["boolean"]}')],
+        [("s1", 3, '{"tblName":"t","filedNameList":["a","b"],"filedTypeList":["int","string"]}'),
+         ("s1", 5, '{"tblName":"T","filedNameList":["x"],"filedTypeList":["Integer"]}')],
+    ]
+    folder = tempfile.mkdtemp(prefix="rillet-defs-")
+    job = _job()
+    for i, rows in enumerate(batches):
+        defs(rows).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+        for name in os.listdir(os.path.join(folder, f"b{i}")):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, f"b{i}", name), os.path.join(folder, f"{i:04d}.parquet"))
+        stream = stream_parquet_folder(spark, folder, TABLE_DEFS_SCHEMA, max_files_per_trigger=1)
+        run_to_end(J.maintain_catalog(stream, job))
+    got = sorted(J.read_catalog(spark, job).collect())
+    whole = defs([r for b in batches for r in b])
+    assert got == sorted(D.catalog(D.validate_definitions(whole)).collect())
+    bad = spark.read.parquet(f"{job.root}/quarantine").collect()
+    assert [(r["seq"], r["error"]) for r in bad] == [(4, "bad_type")]
