@@ -89,3 +89,25 @@ def decode_json(df: DataFrame, columns: Columns, value_col: str = "value",
     if raw_as:
         out.append(F.col(_RAW).alias(raw_as))
     return staged.select(*out)
+
+
+def malformed_reason_by_key(df: DataFrame, key_col: str, schemas: dict[str, Columns],
+                            value_col: str = "value", reason_col: str = "malformed_reason",
+                            unknown: str = "unknown_topic") -> DataFrame:
+    """Add the malformed reason of every row, each checked under the columns of its own
+    ``key_col`` value (a topic), in a single projection over a single scan.
+
+    Each row is parsed once: the parse of a schema runs only for rows of its key. Rows whose
+    key has no schema get ``unknown``.
+    """
+    key = F.col(key_col)
+    parsed_cols = {k: f"__parsed_{i}" for i, k in enumerate(schemas)}
+    staged = df.select("*", *[
+        F.when(key == F.lit(k), F.from_json(F.col(value_col), _parse_schema(cols), _JSON_OPTIONS))
+        .alias(parsed_cols[k]) for k, cols in schemas.items()])
+    reason = None
+    for k, cols in schemas.items():
+        r = malformed_reason(F.col(value_col), F.col(parsed_cols[k]), cols)
+        reason = F.when(key == F.lit(k), r) if reason is None else reason.when(key == F.lit(k), r)
+    reason = F.lit(unknown) if reason is None else reason.otherwise(F.lit(unknown))
+    return staged.select(*df.columns, reason.alias(reason_col))

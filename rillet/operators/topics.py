@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.json_decode import decode_json
+from rillet.functions.json_decode import decode_json, malformed_reason_by_key
 from rillet.functions.types import Columns
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -67,25 +67,43 @@ def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> D
     return typed.dropDuplicates(["msg_partition", "msg_offset"])
 
 
+ON_ERROR = ("drop", "keep", "fail")
+
+
+def declared_table(log: DataFrame, table_name: str, columns: Columns,
+                   on_error: str = "drop") -> DataFrame:
+    """The topic named after a declared table, as typed rows (one per message).
+
+    ``on_error`` decides what happens to malformed messages: ``drop`` leaves them out,
+    ``keep`` keeps them with null columns and their ``malformed_reason``, ``fail`` stops the
+    job at the first one with an error naming its partition and offset.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    rows = log.where(F.col("topic") == F.lit(table_name))
+    decoded = decode_json(rows, columns, keep=["msg_partition", "msg_offset"])
+    if on_error == "drop":
+        decoded = decoded.where(F.col("malformed_reason").isNull()).drop("malformed_reason")
+    elif on_error == "fail":
+        message = F.concat(F.lit(f"malformed message in topic {table_name} at partition "),
+                           F.col("msg_partition").cast("string"), F.lit(" offset "),
+                           F.col("msg_offset").cast("string"), F.lit(": "),
+                           F.col("malformed_reason"))
+        ok = F.when(F.col("malformed_reason").isNotNull(), F.raise_error(message)).cast("boolean")
+        decoded = decoded.where(F.coalesce(ok, F.lit(True))).drop("malformed_reason")
+    return decoded.dropDuplicates(["msg_partition", "msg_offset"])
+
+
 def malformed_messages(log: DataFrame) -> DataFrame:
     """Every message that cannot be read under its topic's columns, with the reason.
 
-    Messages of topics without declared columns are listed as ``unknown_topic``.
+    One scan of the log: each message is checked under its own topic's columns in the same
+    projection. Messages of topics without declared columns are listed as ``unknown_topic``.
     """
-    known = list(TOPIC_COLUMNS)
-    parts = []
-    for topic, columns in TOPIC_COLUMNS.items():
-        rows = log.where(F.col("topic") == F.lit(topic))
-        decoded = decode_json(rows, columns, keep=MESSAGE_KEY, raw_as="__message")
-        parts.append(decoded.where(F.col("malformed_reason").isNotNull())
-                     .select(*MESSAGE_KEY, F.col("malformed_reason").alias("reason"),
-                             F.col("__message").alias("value")))
-    unknown = (log.where(F.col("topic").isNull() | ~F.col("topic").isin(known))
-               .select(*MESSAGE_KEY, F.lit("unknown_topic").alias("reason"), "value"))
-    out = parts[0]
-    for part in parts[1:] + [unknown]:
-        out = out.unionByName(part)
-    return out.dropDuplicates(MESSAGE_KEY)
+    checked = malformed_reason_by_key(log.select(*MESSAGE_KEY, "value"), "topic", TOPIC_COLUMNS,
+                                      reason_col="reason")
+    return (checked.where(F.col("reason").isNotNull())
+            .select(*MESSAGE_KEY, "reason", "value").dropDuplicates(MESSAGE_KEY))
 
 
 def payments_dedup(payments: DataFrame) -> DataFrame:

@@ -115,9 +115,10 @@ def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
     schema = agg.state_schema(key_types)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _stage(spark, job, typed_rows(batch, topic), "input", batch_id)
+        # Only the batch's per-key accumulators are written: O(keys touched), not O(rows).
+        delta = _stage(spark, job, agg.batch_delta(typed_rows(batch, topic)), "delta", batch_id)
         old = job.read_state(spark, "accumulators", batch_id, schema)
-        new_state, changes = agg.step(old, agg.batch_delta(rows))
+        new_state, changes = agg.step(old, delta)
         job.write_state(spark, new_state, "accumulators", batch_id)
         job.write_changes(changes, batch_id)
 
@@ -178,9 +179,10 @@ def payment_count_distribution_changelog(log_stream: DataFrame, job: ChangelogJo
     outer_schema = outer.state_schema({"n_payments": T.LongType()})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _stage(spark, job, typed_rows(batch, "payments"), "input", batch_id)
+        delta = _stage(spark, job, inner.batch_delta(typed_rows(batch, "payments")), "delta",
+                       batch_id)
         old_inner = job.read_state(spark, "per_account", batch_id, inner_schema)
-        new_inner, inner_changes = inner.step(old_inner, inner.batch_delta(rows))
+        new_inner, inner_changes = inner.step(old_inner, delta)
         inner_changes = _stage(spark, job, inner_changes, "per_account_changes", batch_id)
         weighted = inner_changes.select(
             "n_payments", F.when(F.col(IS_ADD), F.lit(1)).otherwise(F.lit(-1)).alias("w"))
@@ -284,9 +286,9 @@ def upsert_accounts(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = typed_rows(batch, "accounts").where(F.col("account_id").isNotNull())
-        rows = _stage(spark, job, rows, "input", batch_id)
+        delta = _stage(spark, job, agg.batch_delta(rows), "delta", batch_id)
         old = job.read_state(spark, "accounts", batch_id, schema)
-        new_state, _ = agg.step(old, agg.batch_delta(rows))
+        new_state, _ = agg.step(old, delta)
         job.write_state(spark, new_state, "accounts", batch_id)
 
     return job.run(stream, handle)

@@ -47,3 +47,23 @@ def test_tinyint_type(spark):
     out = decode_json(df, [("b", "TINYINT")])
     assert dict(out.dtypes)["b"] == "tinyint"
     assert out.where(F.col("b") == 7).count() == 1
+
+
+def test_declared_table_error_policies(spark):
+    import pytest
+    from rillet.operators.topics import declared_table
+    from rillet.sources.tables import TOPIC_MESSAGES_SCHEMA
+    # Made-up topic log: a good message, a repeated delivery and a malformed one.
+    log = spark.createDataFrame([
+        ("t", 0, 0, None, None, '{"id":1}'), ("t", 0, 0, None, None, '{"id":1}'),
+        ("t", 0, 1, None, None, '{"id":"x"}'), ("other", 0, 0, None, None, '{"id":9}'),
+    ], TOPIC_MESSAGES_SCHEMA)
+    columns = [("id", "INT")]
+    assert [r["id"] for r in declared_table(log, "t", columns).collect()] == [1]
+    kept = sorted(declared_table(log, "t", columns, "keep").collect())
+    assert [(r["msg_offset"], r["id"], r["malformed_reason"]) for r in kept] == [
+        (0, 1, None), (1, None, "bad_field")]
+    with pytest.raises(Exception, match="offset 1"):
+        declared_table(log, "t", columns, "fail").collect()
+    with pytest.raises(ValueError):
+        declared_table(log, "t", columns, "ignore")
