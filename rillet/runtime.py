@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings the library's plans are tuned for: adaptive execution (runtime re-planning,
 # skew-join splitting, partition coalescing, size-checked broadcast) and UTC session time.
@@ -49,3 +51,16 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/rillet/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A DataFrame with ``schema`` and no rows that the optimizer knows to be empty.
+
+    Unlike ``createDataFrame([], schema)`` (a scan of unknown size), Catalyst folds it into an
+    empty local relation, so joins and unions with it are simplified away and size-based
+    planning (broadcast choices) is not misled.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).where(F.lit(False))

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.runtime import empty_frame
+
 IS_ADD = "is_add"
 _ALL = "__all"
 
@@ -55,7 +57,7 @@ class ChangelogJob:
                    schema: T.StructType) -> DataFrame:
         """State written by batch ``batch_id - 1`` (empty before the first batch)."""
         if batch_id == 0:
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(f"{self.state_folder(name)}/batch_id={batch_id - 1}")
 
     def write_state(self, spark: SparkSession, state: DataFrame, name: str, batch_id: int) -> DataFrame:
@@ -68,7 +70,7 @@ class ChangelogJob:
                 schema: T.StructType) -> DataFrame:
         """Rows appended under ``name`` by batches before ``batch_id``."""
         if batch_id == 0:
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         rows = spark.read.schema(full).parquet(self.state_folder(name))
         return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
