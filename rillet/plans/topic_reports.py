@@ -192,6 +192,41 @@ def topic_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return T.topic_offset_summary(log, T.malformed_messages(log))
 
 
+# Event time trailing production by more than this many microseconds counts as late.
+LATE_AFTER_US = HOUR_US
+
+
+def payment_event_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-data monitor: per UTC hour of production, how many payments arrived, how many
+    carry an event time more than an hour before they were produced, and the largest lag.
+
+    Counts each message once (typed payments keep one row per partition and offset); payments
+    without an event time are counted but never late.
+    """
+    log = _log(spark, folder).where(F.col("topic") == "payments")
+    produced = (log.select("msg_partition", "msg_offset", "produced_at")
+                .dropDuplicates(["msg_partition", "msg_offset"]))
+    typed = _typed(spark, folder, "payments").select("msg_partition", "msg_offset", "ts_us")
+    rows = typed.join(produced, ["msg_partition", "msg_offset"])
+    lag = F.unix_micros("produced_at") - F.col("ts_us")
+    hour = F.date_trunc("HOUR", F.col("produced_at"))
+    return (rows.groupBy(hour.alias("produced_hour"))
+            .agg(F.count(F.lit(1)).alias("n_payments"),
+                 F.count_if(lag > F.lit(LATE_AFTER_US)).alias("n_late"),
+                 F.max(lag).alias("max_lag_us")))
+
+
+PAYMENT_EVENT_LAG_DUCKDB = ("WITH " + typed_topic_cte("payments", T.PAYMENTS) + """,
+produced AS (SELECT DISTINCT msg_partition, msg_offset, produced_at FROM topic_messages
+             WHERE topic = 'payments')
+SELECT date_trunc('hour', p.produced_at) AS produced_hour, CAST(COUNT(*) AS BIGINT) AS n_payments,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(p.produced_at) - t.ts_us > 3600000000) AS BIGINT) AS n_late,
+       MAX(epoch_us(p.produced_at) - t.ts_us) AS max_lag_us
+FROM payments t JOIN produced p USING (msg_partition, msg_offset)
+GROUP BY 1
+""")
+
+
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of payment amounts per currency code."""
     p = _typed(spark, folder, "payments").where(F.col("amount").isNotNull())

@@ -41,6 +41,8 @@ PAIRS = {
     "failed_login_users": (R.failed_login_users, R.FAILED_LOGIN_USERS_DUCKDB),
     "table_def_validate": (C.table_def_validate, C.TABLE_DEF_VALIDATE_DUCKDB),
     "statement_table_binding": (C.statement_table_binding, C.STATEMENT_TABLE_BINDING_DUCKDB),
+    "definition_churn": (C.definition_churn, C.DEFINITION_CHURN_DUCKDB),
+    "payment_event_lag": (R.payment_event_lag, R.PAYMENT_EVENT_LAG_DUCKDB),
     "word_count": (X.word_count, X.WORD_COUNT_DUCKDB),
     "token_count": (X.token_count, X.TOKEN_COUNT_DUCKDB),
     "first_line": (X.first_line, X.FIRST_LINE_DUCKDB),
