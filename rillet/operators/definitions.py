@@ -158,3 +158,27 @@ def schema_spread(cat: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_sessions"),
                  F.count_distinct(F.struct("column_names", "column_types")).alias("n_layouts"),
                  F.max(F.size("column_names")).alias("max_columns")))
+
+
+def with_previous(df: DataFrame, keys: list[str], order_col: str, value_col: str,
+                  bucket_width: int) -> DataFrame:
+    """``df`` plus ``previous``: ``value_col`` of the row just before in ``order_col`` order
+    within ``keys`` (null for the first row).
+
+    Two levels, so one busy key is spread over many tasks: rows are ordered only within
+    buckets of ``bucket_width`` consecutive order values, and the first row of a bucket takes
+    the last value of the key's previous non-empty bucket (one aggregated row per bucket).
+    """
+    from pyspark.sql import Window
+
+    staged = df.withColumn("__bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    last = (staged.groupBy(*keys, "__bucket")
+            .agg(F.max_by(value_col, order_col).alias("__last")))
+    carry = last.select(*keys, "__bucket", F.lag("__last").over(
+        Window.partitionBy(*keys).orderBy("__bucket")).alias("__carry"))
+    within = Window.partitionBy(*keys, "__bucket").orderBy(order_col)
+    first_in_bucket = F.row_number().over(within) == 1
+    joined = staged.join(carry, [*keys, "__bucket"])
+    return (joined.withColumn("previous", F.when(first_in_bucket, F.col("__carry"))
+                              .otherwise(F.lag(value_col).over(within)))
+            .drop("__bucket", "__carry"))

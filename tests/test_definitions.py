@@ -89,3 +89,15 @@ def test_published_messages_validate(spark):
     pairs = {(r["seq"]): (r["column_names"], r["column_types"], r["error"]) for r in back.collect()}
     for r in cat.collect():
         assert pairs[r["seq"]] == (r["column_names"], r["column_types"], None)
+
+
+def test_with_previous_across_buckets(spark):
+    rows = [("k", i, f"v{i // 3}") for i in range(20)] + [("j", 5, "x"), ("j", 40, "y")]
+    df = spark.createDataFrame(rows, "key STRING, seq BIGINT, value STRING")
+    for width in (1, 4, 100):
+        got = {(r["key"], r["seq"]): r["previous"]
+               for r in D.with_previous(df, ["key"], "seq", "value", width).collect()}
+        assert got[("k", 0)] is None and got[("j", 5)] is None
+        assert got[("j", 40)] == "x"
+        for i in range(1, 20):
+            assert got[("k", i)] == f"v{(i - 1) // 3}"
