@@ -47,17 +47,6 @@ def topic_scan(log: DataFrame) -> DataFrame:
     return distinct_messages(log.select(*MESSAGE_KEY, "value"))
 
 
-def decode_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> DataFrame:
-    """Messages of ``topic`` decoded under its columns, with ``malformed_reason`` (null if fine).
-
-    Decoding runs before the de-duplicating shuffle, so the shuffle carries typed columns.
-    """
-    columns = columns if columns is not None else TOPIC_COLUMNS[topic]
-    rows = log.where(F.col("topic") == F.lit(topic))
-    decoded = decode_json(rows, columns, keep=["msg_partition", "msg_offset"], raw_as="__value")
-    return decoded.dropDuplicates(["msg_partition", "msg_offset"])
-
-
 def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> DataFrame:
     """Well-formed messages of ``topic``: partition, offset and the declared columns."""
     columns = columns if columns is not None else TOPIC_COLUMNS[topic]

@@ -14,7 +14,7 @@ from rillet.functions.tokenize import tokens
 from rillet.operators import text as X
 from rillet.plans.topic_reports import approx_distinct
 from rillet.sources.tables import read_table
-from rillet.sources.text import read_counts, read_text_lines, write_counts
+from rillet.sources.text import read_counts, read_text_files, read_text_lines, write_counts
 
 # Share of all occurrences that makes a token frequent.
 FREQUENT_SHARE = 0.001
@@ -29,6 +29,15 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     return X.split_lines(_files(spark, folder))
 
 
+def folder_lines(spark: SparkSession, input_folder: str) -> DataFrame:
+    """One row per line of every file in a folder: path, line_no (from 1) and value.
+
+    Each file is read whole so that lines can be numbered within it; lines end at LF, CRLF or
+    a lone CR, and blank lines are kept.
+    """
+    return X.split_lines(read_text_files(spark, input_folder), id_col="path")
+
+
 def first_line(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's text before its first line feed."""
     return X.first_lines(_files(spark, folder))

@@ -19,8 +19,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``: ``path`` and its whole content as ``body``."""
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(folder))
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 

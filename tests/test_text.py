@@ -63,3 +63,29 @@ def test_counts_match_brute_force(spark):
                 expected[t] = expected.get(t, 0) + 1
         got = {r["token"]: r["n"] for r in X.count_tokens(files, kind, "body").collect()}
         assert got == expected
+
+
+def test_folder_jobs_round_trip(spark, tmp_path):
+    import re
+    from rillet.plans import text_queries as Q
+    # Made-up files: mixed line endings, blank lines, a vertical tab and a no-break space.
+    bodies = {"a.txt": "one 1\r\ntwo, 2\rthree\n\nfour", "b.txt": "x\x0by z\xa0w\n", "c.txt": ""}
+    src = tmp_path / "in"
+    src.mkdir()
+    for name, body in bodies.items():
+        (src / name).write_bytes(body.encode("utf-8"))
+    lines = {(r["path"].rsplit("/", 1)[-1], r["line_no"]): r["value"]
+             for r in Q.folder_lines(spark, str(src)).collect()}
+    assert lines == {("a.txt", 1): "one 1", ("a.txt", 2): "two, 2", ("a.txt", 3): "three",
+                     ("a.txt", 4): "", ("a.txt", 5): "four", ("b.txt", 1): "x\x0by z\xa0w"}
+    jobs = (("words", Q.word_count_job, r"[A-Za-z0-9_]+"),
+            ("whitespace", Q.token_count_job, r"[^ \t\n\r\f]+"))
+    for label, job, pattern in jobs:
+        out = tmp_path / f"out-{label}"
+        expected = {}
+        for body in bodies.values():
+            for t in re.findall(pattern, body):
+                expected[t] = expected.get(t, 0) + 1
+        first = {r["token"]: r["n"] for r in job(spark, str(src), str(out)).collect()}
+        again = {r["token"]: r["n"] for r in job(spark, str(src), str(out)).collect()}
+        assert first == expected and again == expected
