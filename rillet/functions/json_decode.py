@@ -111,3 +111,19 @@ def malformed_reason_by_key(df: DataFrame, key_col: str, schemas: dict[str, Colu
         reason = F.when(key == F.lit(k), r) if reason is None else reason.when(key == F.lit(k), r)
     reason = F.lit(unknown) if reason is None else reason.otherwise(F.lit(unknown))
     return staged.select(*df.columns, reason.alias(reason_col))
+
+
+def decoded_row_json(parsed: Column, reason: Column, columns: Columns) -> Column:
+    """The declared columns of a parsed message as one JSON object, null when malformed."""
+    typed = []
+    for name, t in columns:
+        v = parsed.getField(name)
+        if t == "TINYINT":
+            v = F.when(v.between(*_TINYINT_RANGE), v.cast(T.ByteType()))
+        typed.append(v.alias(name))
+    return F.when(reason.isNull(), F.to_json(F.struct(*typed)))
+
+
+def parse_json_column(raw: Column, columns: Columns) -> Column:
+    """``from_json`` of ``raw`` under ``columns`` with the strict options of this module."""
+    return F.from_json(raw, _parse_schema(columns), _JSON_OPTIONS)
