@@ -8,7 +8,7 @@ from rillet.plans import text_queries as X
 from rillet.plans import topic_reports as R
 from rillet.plans import topic_sql as Q
 
-TABLES = ["topic_messages", "table_defs", "sql_requests", "text_files"]
+TABLES = ["topic_messages", "table_defs", "sql_requests", "sessions", "text_files"]
 
 PAIRS = {
     "sql_project": (Q.sql_project, Q.PAYMENT_COLUMNS_DUCKDB),
@@ -42,6 +42,12 @@ PAIRS = {
     "table_def_validate": (C.table_def_validate, C.TABLE_DEF_VALIDATE_DUCKDB),
     "statement_table_binding": (C.statement_table_binding, C.STATEMENT_TABLE_BINDING_DUCKDB),
     "definition_churn": (C.definition_churn, C.DEFINITION_CHURN_DUCKDB),
+    "session_catalog": (C.session_catalog, C.SESSION_CATALOG_DUCKDB),
+    "catalog_case_conflicts": (C.catalog_case_conflicts, C.CATALOG_CASE_CONFLICTS_DUCKDB),
+    "table_schema_spread": (C.table_schema_spread, C.TABLE_SCHEMA_SPREAD_DUCKDB),
+    "definition_errors_by_session": (C.definition_errors_by_session,
+                                     C.DEFINITION_ERRORS_BY_SESSION_DUCKDB),
+    "session_activity": (C.session_activity, C.SESSION_ACTIVITY_DUCKDB),
     "payment_event_lag": (R.payment_event_lag, R.PAYMENT_EVENT_LAG_DUCKDB),
     "word_count": (X.word_count, X.WORD_COUNT_DUCKDB),
     "token_count": (X.token_count, X.TOKEN_COUNT_DUCKDB),
