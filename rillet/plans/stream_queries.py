@@ -21,6 +21,7 @@ from rillet.sources.publish import publish_rows, topic_folder_stream
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import jobs as J
 from rillet.streaming.changelog import ChangelogJob, IS_ADD, fold, read_changes, run_to_end
+from rillet.plans.duckdb_checks import typed_topic_cte
 from rillet.plans.topic_reports import payments_typed as payments_typed_batch
 
 
@@ -212,3 +213,24 @@ def payments_status_totals(spark: SparkSession, folder: str) -> DataFrame:
              .trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.schema("status STRING, n_payments BIGINT, total_amount DOUBLE").parquet(result)
+
+
+_PAYMENTS_CTE = "WITH " + typed_topic_cte("payments", TOPIC_COLUMNS["payments"]) + " "
+
+# DuckDB: the current result each changelog folds to.
+STATUS_TOTALS_DUCKDB = _PAYMENTS_CTE + """
+SELECT status, CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total
+FROM payments GROUP BY status
+HAVING COUNT(*) >= 20 AND SUM(CAST(amount AS DECIMAL(18,2))) > 0
+"""
+
+FAILED_PAYMENTS_DUCKDB = _PAYMENTS_CTE + """
+SELECT TRUE AS is_add, pay_id, account_id, amount FROM payments WHERE status = 'failed'
+"""
+
+PAYMENTS_STATUS_TOTALS_DUCKDB = _PAYMENTS_CTE + """
+SELECT status, CAST(COUNT(*) AS BIGINT) AS n_payments,
+       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
+FROM payments GROUP BY status
+"""

@@ -111,3 +111,27 @@ GROUP BY token
 FIRST_LINE_DUCKDB = """
 SELECT file_id, split_part(body, chr(10), 1) AS line FROM text_files
 """
+
+# DuckDB: lines of each file (LF, CRLF or CR; no line after a final break), numbered from 1.
+TEXT_SCAN_DUCKDB = r"""
+WITH parts AS (
+  SELECT file_id, regexp_split_to_array(body, '\r\n|\r|\n') AS p FROM text_files),
+numbered AS (
+  SELECT file_id, p, generate_series AS i FROM parts, generate_series(1, len(p)))
+SELECT file_id, CAST(i AS BIGINT) AS line_no, p[i] AS value FROM numbered
+WHERE NOT (i = len(p) AND p[i] = '')
+"""
+
+
+def _tokens_duckdb(pattern: str) -> str:
+    """DuckDB: tokens matching ``pattern`` in each line of TEXT_SCAN_DUCKDB, with place."""
+    return ("WITH lines AS (" + TEXT_SCAN_DUCKDB + "),\n"
+            "toks AS (SELECT file_id, line_no, regexp_extract_all(value, '" + pattern + "') AS t "
+            "FROM lines),\n"
+            "numbered AS (SELECT file_id, line_no, t, generate_series AS k "
+            "FROM toks, generate_series(1, len(t)))\n"
+            "SELECT file_id, line_no, CAST(k - 1 AS INTEGER) AS pos, t[k] AS token FROM numbered")
+
+
+TOKENIZE_WORDS_DUCKDB = _tokens_duckdb(r"[A-Za-z0-9_]+")
+TOKENIZE_WHITESPACE_DUCKDB = _tokens_duckdb(r"[^ \t\n\r\f]+")

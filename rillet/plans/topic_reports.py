@@ -308,3 +308,67 @@ SELECT device_id, LOWER(TRIM(metric, ' ')) AS metric,
 FROM readings WHERE device_id IS NOT NULL AND metric IS NOT NULL AND ts_us IS NOT NULL
 GROUP BY 1, 2, 3
 """)
+
+
+def _typed_select_duckdb(topic: str) -> str:
+    name = topic.replace("-", "_")
+    cols = ", ".join(["msg_partition", "msg_offset"] + [c for c, _ in T.TOPIC_COLUMNS[topic]])
+    return f"WITH {typed_topic_cte(topic, T.TOPIC_COLUMNS[topic])} SELECT {cols} FROM {name}"
+
+
+PAYMENTS_TYPED_DUCKDB = _typed_select_duckdb("payments")
+READINGS_TYPED_DUCKDB = _typed_select_duckdb("readings")
+LOGINS_TYPED_DUCKDB = _typed_select_duckdb("logins")
+ACCOUNTS_TYPED_DUCKDB = _typed_select_duckdb("accounts")
+PAGE_HITS_TYPED_DUCKDB = _typed_select_duckdb("page-hits")
+
+TOPIC_SCAN_DUCKDB = """
+SELECT DISTINCT topic, msg_partition, msg_offset, value FROM topic_messages
+"""
+
+# DuckDB: every message that is not well formed under its topic's columns, with the reason.
+MALFORMED_QUARANTINE_DUCKDB = "WITH " + ", ".join(
+    typed_topic_cte(t, cols) for t, cols in T.TOPIC_COLUMNS.items()) + """,
+m AS (SELECT DISTINCT topic, msg_partition, msg_offset, value FROM topic_messages),
+ok AS (
+  SELECT 'payments' AS topic, msg_partition, msg_offset FROM payments
+  UNION ALL SELECT 'readings', msg_partition, msg_offset FROM readings
+  UNION ALL SELECT 'logins', msg_partition, msg_offset FROM logins
+  UNION ALL SELECT 'accounts', msg_partition, msg_offset FROM accounts
+  UNION ALL SELECT 'page-hits', msg_partition, msg_offset FROM page_hits)
+SELECT m.topic, m.msg_partition, m.msg_offset,
+       CASE WHEN m.topic NOT IN ('payments', 'readings', 'logins', 'accounts', 'page-hits')
+              THEN 'unknown_topic'
+            WHEN m.value IS NULL OR m.value = '' THEN 'empty'
+            WHEN NOT json_valid(m.value) THEN 'not_json'
+            WHEN json_type(CASE WHEN json_valid(m.value) THEN m.value END) <> 'OBJECT'
+              THEN 'not_object'
+            ELSE 'bad_field' END AS reason,
+       m.value
+FROM m ANTI JOIN ok USING (topic, msg_partition, msg_offset)
+"""
+
+ACCOUNT_ACTIVITY_DUCKDB = ("WITH " + typed_topic_cte("payments", T.PAYMENTS) + ", "
+                           + typed_topic_cte("accounts", T.ACCOUNTS) + _duck_payments_dedup() + """,
+latest AS (SELECT account_id, tier, holder FROM accounts WHERE account_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY msg_offset DESC) = 1),
+per AS (SELECT f.account_id AS account_id, CAST(COUNT(*) AS BIGINT) AS n_payments,
+               SUM(CASE WHEN lower(trim(f.status, ' ')) = 'settled' THEN f.amount END) AS settled_total,
+               CAST(COUNT(*) FILTER (WHERE f.amount < 0) AS BIGINT) AS n_refunds,
+               MAX(f.ts_us) AS last_ts_us
+        FROM payments_dedup WHERE f.account_id IS NOT NULL GROUP BY f.account_id)
+SELECT per.account_id, latest.tier, latest.holder, n_payments, settled_total, n_refunds, last_ts_us
+FROM per LEFT JOIN latest USING (account_id)
+""")
+
+TOPIC_OFFSET_SUMMARY_DUCKDB = "WITH q AS (" + MALFORMED_QUARANTINE_DUCKDB + """),
+per AS (SELECT topic, msg_partition, msg_offset, COUNT(*) AS copies,
+               MAX(CASE WHEN msg_key IS NULL THEN 1 ELSE 0 END) AS null_key
+        FROM topic_messages GROUP BY ALL)
+SELECT per.topic, per.msg_partition, CAST(COUNT(*) AS BIGINT) AS n_messages,
+       MIN(per.msg_offset) AS min_offset, MAX(per.msg_offset) AS max_offset,
+       CAST(SUM(copies) - COUNT(*) AS BIGINT) AS n_extra_copies,
+       CAST(COUNT(q.reason) AS BIGINT) AS n_malformed, CAST(SUM(null_key) AS BIGINT) AS n_null_key
+FROM per LEFT JOIN q USING (topic, msg_partition, msg_offset)
+GROUP BY per.topic, per.msg_partition
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from frames import diff, rows_of_duckdb, rows_of_spark
 from rillet.plans import catalog_queries as C
+from rillet.plans import stream_queries as ST
 from rillet.plans import text_queries as X
 from rillet.plans import topic_reports as R
 from rillet.plans import topic_sql as Q
@@ -49,6 +50,21 @@ PAIRS = {
                                      C.DEFINITION_ERRORS_BY_SESSION_DUCKDB),
     "session_activity": (C.session_activity, C.SESSION_ACTIVITY_DUCKDB),
     "payment_event_lag": (R.payment_event_lag, R.PAYMENT_EVENT_LAG_DUCKDB),
+    "payments_typed": (R.payments_typed, R.PAYMENTS_TYPED_DUCKDB),
+    "readings_typed": (R.readings_typed, R.READINGS_TYPED_DUCKDB),
+    "logins_typed": (R.logins_typed, R.LOGINS_TYPED_DUCKDB),
+    "accounts_typed": (R.accounts_typed, R.ACCOUNTS_TYPED_DUCKDB),
+    "page_hits_typed": (R.page_hits_typed, R.PAGE_HITS_TYPED_DUCKDB),
+    "topic_scan": (R.topic_scan, R.TOPIC_SCAN_DUCKDB),
+    "malformed_quarantine": (R.malformed_quarantine, R.MALFORMED_QUARANTINE_DUCKDB),
+    "account_activity": (R.account_activity, R.ACCOUNT_ACTIVITY_DUCKDB),
+    "topic_offset_summary": (R.topic_offset_summary, R.TOPIC_OFFSET_SUMMARY_DUCKDB),
+    "stream_payments_typed": (ST.payments_typed, R.PAYMENTS_TYPED_DUCKDB),
+    "stream_changelog_aggregate": (ST.changelog_aggregate, ST.STATUS_TOTALS_DUCKDB),
+    "stream_payments_status_totals": (ST.payments_status_totals, ST.PAYMENTS_STATUS_TOTALS_DUCKDB),
+    "text_scan": (X.text_scan, X.TEXT_SCAN_DUCKDB),
+    "tokenize_words": (X.tokenize_words, X.TOKENIZE_WORDS_DUCKDB),
+    "tokenize_whitespace": (X.tokenize_whitespace, X.TOKENIZE_WHITESPACE_DUCKDB),
     "word_count": (X.word_count, X.WORD_COUNT_DUCKDB),
     "token_count": (X.token_count, X.TOKEN_COUNT_DUCKDB),
     "first_line": (X.first_line, X.FIRST_LINE_DUCKDB),
