@@ -41,6 +41,7 @@ PAIRS = {
     "device_metric_hourly": (R.device_metric_hourly, R.DEVICE_METRIC_HOURLY_DUCKDB),
     "failed_login_users": (R.failed_login_users, R.FAILED_LOGIN_USERS_DUCKDB),
     "table_def_validate": (C.table_def_validate, C.TABLE_DEF_VALIDATE_DUCKDB),
+    "table_def_decode": (C.table_def_decode, C.TABLE_DEF_DECODE_DUCKDB),
     "statement_table_binding": (C.statement_table_binding, C.STATEMENT_TABLE_BINDING_DUCKDB),
     "definition_churn": (C.definition_churn, C.DEFINITION_CHURN_DUCKDB),
     "session_catalog": (C.session_catalog, C.SESSION_CATALOG_DUCKDB),
