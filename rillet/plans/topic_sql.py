@@ -421,6 +421,15 @@ FROM payments
 """
 
 
+PAYMENT_COLLECTIONS_DUCKDB = _duck("payments") + """
+SELECT pay_id, [currency, status, channel] AS tags, [currency, status, channel][2] AS second_tag,
+       CAST(len([currency, status, channel]) AS INTEGER) AS n_tags,
+       MAP {'status': status, 'channel': channel} AS attrs,
+       struct_pack(pay_id := pay_id, amount := amount) AS pair
+FROM payments
+"""
+
+
 def sql_collection_fns(spark: SparkSession, folder: str) -> DataFrame:
     """Arrays, maps and rows built from and read back out of payment columns."""
     return _run(spark, folder, PAYMENT_COLLECTIONS_SQL, "payments")

@@ -29,12 +29,12 @@ def _norm(v):
         return v
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
     try:

@@ -34,6 +34,7 @@ PAIRS = {
     "sql_unnest": (Q.sql_unnest, Q.AGENT_PIECES_DUCKDB),
     "sql_datetime_fns": (Q.sql_datetime_fns, Q.PAYMENT_CALENDAR_DUCKDB),
     "sql_hash_fns": (Q.sql_hash_fns, Q.PAYMENT_DIGESTS_DUCKDB),
+    "sql_collection_fns": (Q.sql_collection_fns, Q.PAYMENT_COLLECTIONS_DUCKDB),
     "payments_dedup": (R.payments_dedup, R.PAYMENTS_DEDUP_DUCKDB),
     "accounts_latest": (R.accounts_latest, R.ACCOUNTS_LATEST_DUCKDB),
     "currency_totals": (R.currency_totals, R.CURRENCY_TOTALS_DUCKDB),

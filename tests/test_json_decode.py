@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from rillet.functions.json_decode import decode_json
@@ -67,3 +69,17 @@ def test_declared_table_error_policies(spark):
         declared_table(log, "t", columns, "fail").collect()
     with pytest.raises(ValueError):
         declared_table(log, "t", columns, "ignore")
+
+
+def test_published_payments_read_back_exactly(spark):
+    from conftest import data_dir
+    from rillet.operators.topics import PAYMENTS
+    from rillet.plans import topic_reports as R
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        published = R.payments_publish(spark, folder)
+        back = decode_json(published, PAYMENTS, keep=["msg_partition", "msg_offset"])
+        assert back.where(F.col("malformed_reason").isNotNull()).count() == 0
+        typed = R.payments_typed(spark, folder)
+        cols = ["msg_partition", "msg_offset"] + [c for c, _ in PAYMENTS]
+        assert Counter(back.select(*cols).collect()) == Counter(typed.select(*cols).collect())
