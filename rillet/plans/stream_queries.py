@@ -21,7 +21,7 @@ from rillet.sources.publish import publish_rows, topic_folder_stream
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import jobs as J
 from rillet.streaming.changelog import ChangelogJob, IS_ADD, fold, read_changes, run_to_end
-from rillet.plans.duckdb_checks import typed_topic_cte
+from rillet.plans.duckdb_sql import typed_topic_cte
 from rillet.plans.topic_reports import payments_typed as payments_typed_batch
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import topics as T
-from rillet.plans.duckdb_checks import typed_topic_cte
+from rillet.plans.duckdb_sql import typed_topic_cte
 from rillet.plans.session_sql import run_sql
 from rillet.sources.tables import read_table
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators.topics import TOPIC_COLUMNS, typed_topic
-from rillet.plans.duckdb_checks import typed_topic_cte
+from rillet.plans.duckdb_sql import typed_topic_cte
 from rillet.plans.session_sql import run_sql
 from rillet.sources.tables import read_table
 
