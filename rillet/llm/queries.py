@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.decontamination import benchmark_passages
+from rillet.llm.line_templates import drop_boilerplate
+from rillet.llm.mixing import mix_sources, word_count
 from rillet.llm.ngram_join import ngram_classes
+from rillet.llm.toxicity import score_toxicity, toxicity_model
 from rillet.sources.tables import read_table
 
 
@@ -14,3 +18,38 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     found = ngram_classes(read_table(spark, folder, "documents"), words=3, percent=90)
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"),
                         F.col("component").alias("component_id"), "n_links")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, with a fifth of the documents held out of the training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity_model(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "sentences")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    found = drop_boilerplate(read_table(spark, folder, "documents"))
+    return found.select("row.doc_id", "row.text", "n_dropped")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in all documents."""
+    return benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight of labelled documents: good ones count four times as much as poor ones."""
+    return (read_table(spark, folder, "labels").where("doc_id is not null and quality is not null")
+            .groupBy("doc_id").agg(F.when(F.max("quality") > 0, 2.0).otherwise(0.5).alias("weight")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times all words takes from each document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mix = mix_sources(docs.join(quality_weights(spark, folder), "doc_id", "left"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
