@@ -4,11 +4,11 @@ Two documents are linked when their sets of word n-grams overlap by a given shar
 exact and never writes out the pairs of a group:
 
 1. Documents with equal sets are put together and stand for one another from then on.
-2. Every set is cut into slots by hash, more slots than two linked sets can differ in
-   elements. Linked sets therefore agree in at least one whole slot. Sets that agree in a slot
-   are joined into *families*; everything that may be linked is in one family. (A set with so
-   many empty slots that this could fail also sends the first elements of its global order, one
-   of which linked sets share.)
+2. Every set is cut into slots by hash, half as many again as two linked sets can differ in
+   elements. Linked sets therefore agree in a third of their slots. Documents that share fewer
+   slots with any others have no link (a passage that many documents share doesn't tie them
+   together); the rest are joined into *families* by the slots they share. Everything that may
+   be linked is in one family.
 3. In each family the sets, ordered by one global order, are stored in a prefix tree. All sets
    go down the tree at once: the overlap with the path to a node is counted once for all sets
    below it, and a set leaves a subtree when the elements left there cannot make up the overlap
@@ -42,10 +42,10 @@ def needed_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def size_ranges(size: int, percent: int) -> list[tuple[int, int]]:
-    """(range number, number of slots) of each size range in which a set can meet a partner.
+def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(number, slots, slots that linked sets agree in) of the size ranges of a set's partners.
 
-    A pair meets in the range of its larger set. Some slots are spare, to allow for empty ones.
+    A pair meets in the range of its larger set.
     """
     found = []
     number = int(math.log(size, SIZE_STEP))
@@ -54,83 +54,98 @@ def size_ranges(size: int, percent: int) -> list[tuple[int, int]]:
         low, high = math.ceil(SIZE_STEP ** i), math.ceil(SIZE_STEP ** (i + 1)) - 1
         if low <= largest and high >= size:
             differ = 2 * high * (100 - percent) // (100 + percent)
-            found.append((i, differ + 2 + differ // 12))
+            found.append((i, differ + 1 + differ // 2, 1 + differ // 2))
     return found
 
 
-def slot_hashes(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two linked sets of n-grams have at least one in common."""
-    found = []
-    for number, slots in size_ranges(len(ngrams), percent):
+def slot_hashes(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set's slots, and how many of them any linked set has as well."""
+    found, shared = [], len(ngrams)
+    for number, slots, agree in size_ranges(len(ngrams), percent):
         slot = ((ngrams >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
         # The n-grams are sorted, so those of a slot are neighbours.
         starts = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
         content = np.add.reduceat(mix(ngrams), starts)
         found.append(mix(content + np.uint64(number + 2)))
-        if slots - len(starts) > 1 + (slots - 2) // 13:
-            first = ngrams[:len(ngrams) - needed_overlap(len(ngrams), len(ngrams), percent) + 1]
-            found.append(mix(first ^ np.uint64(0x5555555555555555)))
-    return np.concatenate(found)
-
-
-def _edges(docs: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
-    pairs = np.unique(np.stack([docs, hubs], axis=1)[docs != hubs], axis=0)
-    return pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def _same_hash(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by hash; also return, for each row, the smallest document with its hash."""
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
-    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    return hashes, docs, np.repeat(docs[starts], np.diff(np.append(starts, len(docs))))
+        # Empty slots may be among those that agree.
+        shared = min(shared, agree - (slots - len(starts)))
+    if shared < 1:
+        # All slots that agree may be empty. Linked sets also share one of their first elements.
+        first = ngrams[:len(ngrams) - needed_overlap(len(ngrams), len(ngrams), percent) + 1]
+        found.append(mix(first ^ np.uint64(0x5555555555555555)))
+    return np.concatenate(found), max(1, shared)
 
 
 def _families(docs: DataFrame, words: int, percent: int, parts: int, tasks: int) -> DataFrame:
-    """``(node, component)``: documents that share a slot, directly or through others."""
+    """``(node, component)``: documents that share enough slots, directly or through others."""
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            seen, ids, found = set(), [], []
+            seen, ids, found, shared = {}, [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ngrams = shingles(text.as_py(), words, known)
-                if len(ngrams) and (key := (doc, xxhash.xxh128_digest(ngrams))) not in seen:
-                    seen.add(key)
+                if not len(ngrams):
+                    continue
+                # The smallest document stands for those with equal sets.
+                at = seen.setdefault(xxhash.xxh128_digest(ngrams), len(ids))
+                if at < len(ids):
+                    ids[at] = min(ids[at], doc)
+                else:
                     ids.append(doc)
-                    found.append(slot_hashes(ngrams, percent))
+                    hashes, needed = slot_hashes(ngrams, percent)
+                    found.append(hashes)
+                    shared.append(needed)
             if not found:
                 continue
+            hashes = np.concatenate(found)
             owners = np.repeat(np.array(ids, np.int64), [len(x) for x in found])
-            hashes, owners, hubs = _same_hash(np.concatenate(found), owners)
-            # One document of the batch stands for each slot; the others are tied to it here.
-            near = _edges(owners, hubs)
-            first = np.append(True, hashes[1:] != hashes[:-1])
-            hashes, owners = hashes[first], owners[first]
-            part = (hashes >> np.uint64(33)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-            rows = [(i, hashes[order[a:b]].tobytes(), owners[order[a:b]].tobytes(), False)
-                    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            if near.num_rows:
-                rows.append((ids[0] % parts, near.column(0).to_numpy().tobytes(),
-                             near.column(1).to_numpy().tobytes(), True))
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], owners[order]
+            new = np.append(True, hashes[1:] != hashes[:-1])
+            # Slots shared within the batch are known to be; one document stands for each here.
+            met = ~new | ~np.append(new[1:], True)
+            rows = [(ids[0] % parts, np.array(ids, np.int64).tobytes(), np.array(shared, np.int64).tobytes(), "needed"),
+                    (ids[0] % parts, owners[met].tobytes(), hashes[met].tobytes(), "shared")]
+            hashes, owners = hashes[new], owners[new]
+            part = ((hashes >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((owners, part))
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            rows += [(i, owners[order[a:b]].tobytes(), hashes[order[a:b]].tobytes(), "open")
+                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(
-                zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.bool_()), strict=True)],
-                names=["part", "left", "right", "linked"])
-
-    def meet(table: pa.Table) -> list[pa.RecordBatch]:
-        left, right, linked = (table.column(c).to_pylist() for c in ("left", "right", "linked"))
-        out = [pa.record_batch({"a": np.frombuffer(a, np.int64), "b": np.frombuffer(b, np.int64)})
-               for a, b, done in zip(left, right, linked, strict=True) if done]
-        hashes = [np.frombuffer(a, np.uint64) for a, done in zip(left, linked, strict=True) if not done]
-        owners = [np.frombuffer(b, np.int64) for b, done in zip(right, linked, strict=True) if not done]
+                zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.string()), strict=True)],
+                names=["part", "docs", "values", "kind"])
+
+    def meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Rows (document, slot it shares, null) and (document, null, shared slots it needs)."""
+        hashes, owners = [], []
+        for docs_, values, kind in zip(*(table.column(c).to_pylist() for c in ("docs", "values", "kind")), strict=True):
+            docs_, values = np.frombuffer(docs_, np.int64), np.frombuffer(values, np.int64)
+            if kind == "open":
+                owners.append(docs_)
+                hashes.append(values)
+            else:
+                nulls = pa.nulls(len(docs_), pa.int64())
+                yield pa.record_batch([docs_, *((values, nulls) if kind == "shared" else (nulls, values))],
+                                      names=["doc", "slot", "needed"])
         if hashes:
-            _, docs_, hubs = _same_hash(np.concatenate(hashes), np.concatenate(owners))
-            out.append(_edges(docs_, hubs))
-        return out
-
-    packed = docs.mapInArrow(slots, "part int, left binary, right binary, linked boolean")
-    return connected_components(map_grouped(packed, ["part"], tasks, "a long, b long", meet))
+            hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            same = hashes[1:] == hashes[:-1]
+            met = np.append(False, same) | np.append(same, False)
+            yield pa.record_batch([owners[order][met], hashes[met], pa.nulls(int(met.sum()), pa.int64())],
+                                  names=["doc", "slot", "needed"])
+
+    packed = docs.mapInArrow(slots, "part int, docs binary, values binary, kind string")
+    slots_met = stage(map_grouped(packed, ["part"], tasks, "doc long, slot long, needed long", meet), "shared-slots")
+    possible = (slots_met.distinct().groupBy("doc")
+                .agg(F.count("slot").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed"))
+    slots_met = stage(slots_met.where("slot is not null").select("doc", "slot").distinct()
+                      .join(stage(possible.select("doc"), "possible"), "doc"), "slots")
+    hubs = stage(slots_met.groupBy("slot").agg(F.min("doc").alias("hub"), F.max("doc").alias("last"))
+                 .where("hub < last").select("slot", "hub"), "slot-hubs")
+    return connected_components(slots_met.join(hubs, "slot").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
 
 
 class Postings:

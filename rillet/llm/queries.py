@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.decontamination import benchmark_passages
+from rillet.llm.embedding_links import embedding_classes
 from rillet.llm.line_templates import drop_boilerplate
 from rillet.llm.mixing import mix_sources, word_count
 from rillet.llm.ngram_join import ngram_classes
+from rillet.llm.personal_data import find_personal_data, listed
+from rillet.llm.secrets import find_secrets
 from rillet.llm.toxicity import score_toxicity, toxicity_model
 from rillet.sources.tables import read_table
 
@@ -53,3 +56,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mix = mix_sources(docs.join(quality_weights(spark, folder), "doc_id", "left"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def _span_digest(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """Counts per base kind, a digest of the base spans, and all spans as text."""
+    known = F.filter("spans", lambda s: s["kind"].isin(*base))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents."""
+    return _span_digest(find_secrets(read_table(spark, folder, "documents")), ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    return _span_digest(find_personal_data(read_table(spark, folder, "documents")), ("email", "ip", "card", "phone"))
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicates of the same label among all embeddings."""
+    found = embedding_classes(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
