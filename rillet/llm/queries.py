@@ -13,6 +13,8 @@ from rillet.llm.ngram_join import ngram_classes
 from rillet.llm.personal_data import find_personal_data, listed
 from rillet.llm.secrets import find_secrets
 from rillet.llm.toxicity import score_toxicity, toxicity_model
+from rillet.llm.warc import read_warc, write_warc
+from rillet.runtime import new_run_folder
 from rillet.sources.tables import read_table
 
 
@@ -81,3 +83,10 @@ def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = embedding_classes(read_table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def pages_in_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to WARC archives and read back."""
+    archive = new_run_folder(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archive)
+    return read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
