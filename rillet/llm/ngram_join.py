@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.components import connected_components
 from rillet.llm.frames import map_grouped, stage, tasks_for, utf8
+from rillet.llm.meeting import PACKED, pack_hashes, shared_hashes
 from rillet.llm.words import WordHashes, mix, shingles
 
 # Set sizes that share a number of slots; each range reaches this much further than the last.
@@ -97,51 +98,14 @@ def _families(docs: DataFrame, words: int, percent: int, parts: int, tasks: int)
                     shared.append(needed)
             if not found:
                 continue
-            hashes = np.concatenate(found)
-            owners = np.repeat(np.array(ids, np.int64), [len(x) for x in found])
-            order = np.argsort(hashes, kind="stable")
-            hashes, owners = hashes[order], owners[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])
-            # Slots shared within the batch are known to be; one document stands for each here.
-            met = ~new | ~np.append(new[1:], True)
-            rows = [(ids[0] % parts, np.array(ids, np.int64).tobytes(), np.array(shared, np.int64).tobytes(), "needed"),
-                    (ids[0] % parts, owners[met].tobytes(), hashes[met].tobytes(), "shared")]
-            hashes, owners = hashes[new], owners[new]
-            part = ((hashes >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((owners, part))
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            rows += [(i, owners[order[a:b]].tobytes(), hashes[order[a:b]].tobytes(), "open")
-                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(
-                zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.string()), strict=True)],
-                names=["part", "docs", "values", "kind"])
-
-    def meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Rows (document, slot it shares, null) and (document, null, shared slots it needs)."""
-        hashes, owners = [], []
-        for docs_, values, kind in zip(*(table.column(c).to_pylist() for c in ("docs", "values", "kind")), strict=True):
-            docs_, values = np.frombuffer(docs_, np.int64), np.frombuffer(values, np.int64)
-            if kind == "open":
-                owners.append(docs_)
-                hashes.append(values)
-            else:
-                nulls = pa.nulls(len(docs_), pa.int64())
-                yield pa.record_batch([docs_, *((values, nulls) if kind == "shared" else (nulls, values))],
-                                      names=["doc", "slot", "needed"])
-        if hashes:
-            hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-            order = np.argsort(hashes, kind="stable")
-            hashes = hashes[order]
-            same = hashes[1:] == hashes[:-1]
-            met = np.append(False, same) | np.append(same, False)
-            yield pa.record_batch([owners[order][met], hashes[met], pa.nulls(int(met.sum()), pa.int64())],
-                                  names=["doc", "slot", "needed"])
-
-    packed = docs.mapInArrow(slots, "part int, docs binary, values binary, kind string")
-    slots_met = stage(map_grouped(packed, ["part"], tasks, "doc long, slot long, needed long", meet), "shared-slots")
-    possible = (slots_met.distinct().groupBy("doc")
-                .agg(F.count("slot").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed"))
-    slots_met = stage(slots_met.where("slot is not null").select("doc", "slot").distinct()
+            yield pack_hashes(np.repeat(np.array(ids, np.int64), [len(x) for x in found]), np.concatenate(found), parts,
+                              [("needed", np.array(ids, np.int64), np.array(shared, np.int64))])
+
+    slots_met = stage(shared_hashes(docs.mapInArrow(slots, PACKED), tasks), "shared-slots")
+    possible = (slots_met.distinct().groupBy("doc").agg(
+        F.count_if(F.expr("kind = 'shared'")).alias("shared"), F.min(F.when(F.col("kind") == "needed", F.col("value"))).alias("needed"))
+        .where("shared >= needed"))
+    slots_met = stage(slots_met.where("kind = 'shared'").select("doc", F.col("value").alias("slot")).distinct()
                       .join(stage(possible.select("doc"), "possible"), "doc"), "slots")
     hubs = stage(slots_met.groupBy("slot").agg(F.min("doc").alias("hub"), F.max("doc").alias("last"))
                  .where("hub < last").select("slot", "hub"), "slot-hubs")

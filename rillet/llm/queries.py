@@ -12,6 +12,7 @@ from rillet.llm.mixing import mix_sources, word_count
 from rillet.llm.ngram_join import ngram_classes
 from rillet.llm.personal_data import find_personal_data, listed
 from rillet.llm.secrets import find_secrets
+from rillet.llm.substring_dedup import cut_repeats
 from rillet.llm.toxicity import score_toxicity, toxicity_model
 from rillet.llm.warc import read_warc, write_warc
 from rillet.runtime import new_run_folder
@@ -90,3 +91,11 @@ def pages_in_archives(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_run_folder(spark, "warc")
     write_warc(read_table(spark, folder, "pages"), archive)
     return read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without the 50-byte strings that earlier ones hold."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
