@@ -27,7 +27,7 @@ from rillet.llm.meeting import PACKED, pack_hashes, shared_hashes
 from rillet.llm.words import mix
 
 # Length of the hashed strings; keys and text bytes handled by one task; bytes of a suffix array.
-GRAM, TASK_KEYS, SHARD_BYTES, BLOCK_BYTES = 16, 3_000_000, 8_000_000, 8_000_000
+GRAM, TASK_KEYS, SHARD_BYTES, BLOCK_BYTES = 20, 3_000_000, 3_000_000, 2_000_000
 
 
 def eight_bytes(text: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -46,7 +46,9 @@ def window_keys(text: bytes, size: int) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, np.uint64)
     words = eight_bytes(np.frombuffer(text, np.uint8))
-    least = mix(words[:len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:len(text) - GRAM + 9])
+    last = len(text) - GRAM + 1
+    gram = words[:last] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:last + 8]
+    least = mix(gram * np.uint64(0xD6E8FEB86659FD93) ^ words[GRAM - 8:GRAM - 8 + last])
     covered, width = 1, size - GRAM + 1
     while covered < width:
         step = min(covered, width - covered)
@@ -62,25 +64,30 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """All positions, sorted by what follows them."""
-    words = eight_bytes(text, ">u8")
-    order = np.argsort(words, kind="stable")
-    sorted_words = words[order]
-    starts = np.append(True, sorted_words[1:] != sorted_words[:-1])
-    known = 8
-    rank = np.full(len(text) + 1, -1, np.int64)
+    """All positions, sorted by what follows them; for texts of up to 2**21 bytes.
+
+    Keys and positions are packed in one number each, as plain sorts are much faster than
+    indirect ones.
+    """
+    bits, mask = np.uint64(21), np.uint64((1 << 21) - 1)
+    at = np.arange(len(text), dtype=np.uint64)
+    packed = np.sort(eight_bytes(text, ">u8") >> bits << bits | at)  # the first five bytes, and more
+    order = (packed & mask).astype(np.int64)
+    prefix = packed >> np.uint64(24)
+    starts = np.append(True, prefix[1:] != prefix[:-1])
+    known = 5
+    rank = np.zeros(len(text) + 1, np.uint64)
     while True:
-        # A suffix's rank is the place where its group of equal suffixes starts.
-        first = np.maximum.accumulate(np.where(starts, np.arange(len(text)), 0))
+        # A suffix's rank is the place where its group of equal suffixes starts, from 1.
+        first = np.maximum.accumulate(np.where(starts, at + np.uint64(1), np.uint64(0)))
         rank[order] = first
         open_ = np.flatnonzero(~(starts & np.append(starts[1:], True)))
         if not len(open_):
             return order
         among = order[open_]
-        key = first[open_] * (len(text) + 2) + rank[np.minimum(among + known, len(text))] + 1
-        refined = np.argsort(key, kind="stable")
-        order[open_] = among[refined]
-        key = key[refined]
+        packed = np.sort((first[open_] - np.uint64(1)) << (bits + bits) | rank[np.minimum(among + known, len(text))] << bits | among.astype(np.uint64))
+        order[open_] = (packed & mask).astype(np.int64)
+        key = packed >> bits
         starts[open_[1:]] |= key[1:] != key[:-1]
         known *= 2
 
@@ -140,6 +147,10 @@ def first_documents(pieces: list[bytes], docs: np.ndarray, size: int) -> tuple[n
     return result[keep], some[used], least[used]
 
 
+def _strings(windows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(windows).view(f"S{windows.shape[1]}").ravel()
+
+
 def _merge(blocks: list[tuple[list[bytes], np.ndarray]], size: int) -> list[np.ndarray]:
     """Smallest documents of the windows of each block, over all blocks."""
     found = []
@@ -148,8 +159,7 @@ def _merge(blocks: list[tuple[list[bytes], np.ndarray]], size: int) -> list[np.n
         text = np.frombuffer(b"".join(pieces), np.uint8)
         found.append([result, text, some, least])
     if len(found) > 1:
-        strings = [np.lib.stride_tricks.sliding_window_view(t, size)[s].copy().view(f"V{size}").ravel().astype(f"S{size}")
-                   for _, t, s, _ in found]
+        strings = [_strings(np.lib.stride_tricks.sliding_window_view(t, size)[s]) for _, t, s, _ in found]
         merged = []
         for i, (_, _, _, least) in enumerate(found):
             best = least.copy()
@@ -160,7 +170,7 @@ def _merge(blocks: list[tuple[list[bytes], np.ndarray]], size: int) -> list[np.n
             merged.append(best)
         for i, (pieces, _) in enumerate(blocks):
             windows = np.concatenate([np.lib.stride_tricks.sliding_window_view(np.frombuffer(p, np.uint8), size) for p in pieces])
-            at = np.searchsorted(strings[i], windows.copy().view(f"V{size}").ravel().astype(f"S{size}"))
+            at = np.searchsorted(strings[i], _strings(windows))
             found[i][0] = merged[i][at]
     return [f[0] for f in found]
 
