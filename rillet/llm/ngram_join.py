@@ -244,7 +244,8 @@ def ngram_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                .groupBy("first_id", "family", "blocks").agg(F.max("copies").alias("copies"))
                .withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    asked = (usable.join(members, usable.doc_id == members.first_id)
+    # A sort-merge join at every size: the members grow with the documents.
+    asked = (usable.join(members.hint("merge"), usable.doc_id == members.first_id)
              .select("doc_id", "text", "copies", "block", "family",
                      F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
     links = stage(map_grouped(asked, ["family", "first", "second"], parts,
