@@ -44,6 +44,26 @@ def _parse_schema(columns: Columns) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
+def is_one_json_value(raw: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it (repeated keys are fine).
+
+    The JSON reader stops at the end of the first value. Inside an array with a second element,
+    anything that follows the value shows.
+    """
+    elements = F.from_json(F.concat(F.lit("["), raw, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    return F.coalesce(F.size(elements) == 2, F.lit(False))
+
+
+def text_after_object(raw: Column) -> Column:
+    """Whether text follows the JSON object that ``raw`` starts with.
+
+    A text that ends with its only closing brace is known to end with the object; only others
+    are parsed again.
+    """
+    plain = raw.rlike(r"^[^}]*+\}[ \t\r\n]*+$")
+    return F.when(plain, F.lit(False)).otherwise(~is_one_json_value(raw))
+
+
 def malformed_reason(raw: Column, parsed: Column, columns: Columns) -> Column:
     """Reason a message is malformed, or null when it is well formed."""
     out_of_range = F.lit(False)
@@ -53,7 +73,7 @@ def malformed_reason(raw: Column, parsed: Column, columns: Columns) -> Column:
             out_of_range = out_of_range | F.coalesce(
                 ~v.between(*_TINYINT_RANGE), F.lit(False))
     flagged = (
-        F.when(F.try_parse_json(raw).isNull(), F.lit("not_json"))
+        F.when(~is_one_json_value(raw), F.lit("not_json"))
         .when(~raw.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object"))
         .otherwise(F.lit("bad_field"))
     )
@@ -61,6 +81,7 @@ def malformed_reason(raw: Column, parsed: Column, columns: Columns) -> Column:
         F.when(raw.isNull() | (raw == ""), F.lit("empty"))
         .when(parsed.isNull(), F.lit("not_json"))
         .when(parsed.getField(_CORRUPT).isNotNull(), flagged)
+        .when(text_after_object(raw), F.lit("not_json"))
         .when(out_of_range, F.lit("bad_field"))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.json_decode import is_one_json_value, text_after_object
 from rillet.functions.types import DECLARED_TYPES
 
 _CORRUPT = "__malformed_text"
@@ -47,9 +48,9 @@ def decode_definitions(log: DataFrame) -> DataFrame:
     staged = one_per_seq.select("session", "seq", "sent_at", "value", parsed.alias("d"))
     raw = F.col("value")
     variant = F.try_parse_json(raw)
-    is_object = (variant.isNotNull() & raw.rlike(r"^[ \t\r\n]*\{"))
+    is_object = is_one_json_value(raw) & raw.rlike(r"^[ \t\r\n]*\{")
     decodes = (raw.isNotNull() & (raw != "") & F.col("d").isNotNull()
-               & (F.col(f"d.{_CORRUPT}").isNull() | is_object))
+               & F.when(F.col(f"d.{_CORRUPT}").isNull(), ~text_after_object(raw)).otherwise(is_object))
     # The JSON reader turns any scalar into text; a table name must be a JSON string.
     name_type = F.schema_of_variant(F.variant_get(variant, "$.tblName", "variant"))
     name_is_text = name_type.isNull() | (name_type == "STRING")

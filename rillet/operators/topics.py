@@ -44,7 +44,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
 
 def topic_scan(log: DataFrame) -> DataFrame:
     """Raw message strings of every topic, one row per message, nothing parsed or filtered."""
-    return distinct_messages(log.select(*MESSAGE_KEY, "value"))
+    return log.select(*MESSAGE_KEY, "value").distinct()
 
 
 def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> D
     rows = log.where(F.col("topic") == F.lit(topic))
     decoded = decode_json(rows, columns, keep=["msg_partition", "msg_offset"])
     typed = decoded.where(F.col("malformed_reason").isNull()).drop("malformed_reason")
-    return typed.dropDuplicates(["msg_partition", "msg_offset"])
+    # Repeated deliveries are identical rows, so filters on any column pass below this step.
+    return typed.distinct()
 
 
 ON_ERROR = ("drop", "keep", "fail")

@@ -173,7 +173,7 @@ PAYMENTS_DEFINITION = (
 
 STATUS_TOTALS_SQL = """
 SELECT status, COUNT(*) AS n_payments,
-       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
+       CAST(SUM(CAST(amount AS DECIMAL(28,2))) AS DOUBLE) AS total_amount
 FROM payments GROUP BY status
 """
 
@@ -201,7 +201,7 @@ def payments_status_totals(spark: SparkSession, folder: str) -> DataFrame:
     typed = decode_json(messages, columns).where(F.col("malformed_reason").isNull())
     totals = (typed.groupBy("status")
               .agg(F.count(F.lit(1)).alias("n_payments"),
-                   F.sum(F.col("amount").cast(T.DecimalType(18, 2))).cast("double")
+                   F.sum(F.col("amount").cast(T.DecimalType(28, 2))).cast("double")
                    .alias("total_amount")))
     result = f"{root}/result"
 
@@ -220,9 +220,9 @@ _PAYMENTS_CTE = "WITH " + typed_topic_cte("payments", TOPIC_COLUMNS["payments"])
 # DuckDB: the current result each changelog folds to.
 STATUS_TOTALS_DUCKDB = _PAYMENTS_CTE + """
 SELECT status, CAST(COUNT(*) AS BIGINT) AS n,
-       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total
+       CAST(SUM(CAST(amount AS DECIMAL(28,2))) AS DOUBLE) AS total
 FROM payments GROUP BY status
-HAVING COUNT(*) >= 20 AND SUM(CAST(amount AS DECIMAL(18,2))) > 0
+HAVING COUNT(*) >= 20 AND SUM(CAST(amount AS DECIMAL(28,2))) > 0
 """
 
 FAILED_PAYMENTS_DUCKDB = _PAYMENTS_CTE + """
@@ -231,6 +231,6 @@ SELECT TRUE AS is_add, pay_id, account_id, amount FROM payments WHERE status = '
 
 PAYMENTS_STATUS_TOTALS_DUCKDB = _PAYMENTS_CTE + """
 SELECT status, CAST(COUNT(*) AS BIGINT) AS n_payments,
-       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
+       CAST(SUM(CAST(amount AS DECIMAL(28,2))) AS DOUBLE) AS total_amount
 FROM payments GROUP BY status
 """

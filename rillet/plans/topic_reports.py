@@ -27,7 +27,9 @@ SKETCH_LG_K = 16
 
 def approx_distinct(col: Column) -> Column:
     """Estimated number of distinct non-null values (HyperLogLog sketch)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+    # The sketch passes over empty strings, so no value is sent to it as it is.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), col), SKETCH_LG_K))
+
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -40,9 +42,9 @@ def _typed(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return T.typed_topic(_log(spark, folder), topic)
 
 
-def hour_start(ts_us_col: str = "ts_us"):
+def hour_start(ts_us_col: str | Column = "ts_us"):
     """UTC hour containing ``ts_us`` (epoch microseconds), as a TIMESTAMP."""
-    ts = F.col(ts_us_col)
+    ts = F.col(ts_us_col) if isinstance(ts_us_col, str) else ts_us_col
     return F.timestamp_micros(ts - F.pmod(ts, F.lit(HOUR_US)))
 
 
@@ -209,7 +211,7 @@ def payment_event_lag(spark: SparkSession, folder: str) -> DataFrame:
     typed = _typed(spark, folder, "payments").select("msg_partition", "msg_offset", "ts_us")
     rows = typed.join(produced, ["msg_partition", "msg_offset"])
     lag = F.unix_micros("produced_at") - F.col("ts_us")
-    hour = F.date_trunc("HOUR", F.col("produced_at"))
+    hour = hour_start(F.unix_micros("produced_at"))
     return (rows.groupBy(hour.alias("produced_hour"))
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.count_if(lag > F.lit(LATE_AFTER_US)).alias("n_late"),

@@ -327,13 +327,13 @@ def sql_join_outer(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, PAYMENTS_WITH_ACCOUNTS_SQL, "payments", "accounts")
 
 
-# The account side is first reduced to its distinct keys: the build side of the semi and
-# anti joins then grows with the number of accounts, not with their versions. Written as
-# LEFT SEMI / LEFT ANTI joins, which is what EXISTS / NOT EXISTS with an equality become.
+# The account side is joined as it is: reducing it to distinct keys first would keep Spark from
+# splitting the partition of a busy account. Written as LEFT SEMI / LEFT ANTI joins, which is
+# what EXISTS / NOT EXISTS with an equality become.
 KNOWN_ACCOUNT_PAYMENTS_SQL = """
 SELECT p.pay_id, p.account_id, p.amount
 FROM payments p
-LEFT SEMI JOIN (SELECT DISTINCT account_id FROM accounts) a ON p.account_id = a.account_id
+LEFT SEMI JOIN accounts a ON p.account_id = a.account_id
 """
 KNOWN_ACCOUNT_PAYMENTS_DUCKDB = _duck("payments", "accounts") + """
 SELECT pay_id, account_id, amount
@@ -350,7 +350,7 @@ def sql_join_semi(spark: SparkSession, folder: str) -> DataFrame:
 UNKNOWN_ACCOUNT_PAYMENTS_SQL = """
 SELECT p.pay_id, p.account_id, p.amount
 FROM payments p
-LEFT ANTI JOIN (SELECT DISTINCT account_id FROM accounts) a ON p.account_id = a.account_id
+LEFT ANTI JOIN accounts a ON p.account_id = a.account_id
 """
 UNKNOWN_ACCOUNT_PAYMENTS_DUCKDB = _duck("payments", "accounts") + """
 SELECT pay_id, account_id, amount

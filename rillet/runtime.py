@@ -1,8 +1,9 @@
 """Session settings and shared run folders.
 
 Jobs that keep state (stream checkpoints, changelog state, written tables) need a folder that
-every executor can reach. The library never invents one: it reads ``spark.checkpoint.dir``
-from the running session and makes a fresh sub-folder per run inside it.
+every executor can reach. The library never invents one: it reads ``spark.checkpoint.dir`` (or,
+if that is unset, ``spark.sql.warehouse.dir``) from the running session and makes a fresh
+sub-folder per run inside it.
 """
 
 from __future__ import annotations
@@ -38,13 +39,12 @@ def build_session(master: str | None = None, app_name: str = "rillet",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The folder all executors share: ``spark.checkpoint.dir``, or the warehouse if it is unset."""
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors can reach")
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 

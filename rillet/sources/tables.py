@@ -68,8 +68,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``folder``, oldest first.
 
-    Each file is read whole, in its row order; new files are picked up as they land.
+    The table is one file or a folder of files. Each file is read whole, in its row order; new
+    files are picked up as they land.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return stream_parquet_folder(spark, table_path(folder, name), SCHEMAS[name], max_files_per_trigger)
+    # A stream reads folders only, so a single file is picked out by its name.
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet")
               .option("latestFirst", "false"))

@@ -128,14 +128,14 @@ def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
 
 
 def status_totals_aggregate() -> IncrementalAggregate:
-    """Per status: n = COUNT(*), total = SUM(amount) exact in DECIMAL(18,2), as double;
+    """Per status: n = COUNT(*), total = SUM(amount) exact in DECIMAL(28,2), as double;
     kept when n >= 20 AND total > 0."""
     dec = T.DecimalType(38, 2)
     return IncrementalAggregate(
         keys=["status"],
         accumulators=[
             Accumulator("n", F.count(F.lit(1)), add_merge, T.LongType()),
-            Accumulator("s", F.sum(F.col("amount").cast(T.DecimalType(18, 2))),
+            Accumulator("s", F.sum(F.col("amount").cast(T.DecimalType(28, 2))),
                         nullable_add_merge, dec),
         ],
         finish=lambda a: {"status": a["status"], "n": a["n"],
