@@ -1,6 +1,6 @@
 """Running SQL text over tables declared in one session.
 
-Each call works in its own ``SparkSession.newSession()``: temporary views are private to it,
+Each call works in a new session that keeps the caller's settings: temporary views are private to it,
 so two sessions may give one table name different schemas. Views are lazy, so tables a
 statement does not name are never scanned.
 """
@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.functions.types import quote
+from rillet.runtime import new_session
 
 TableSource = DataFrame | Callable[[SparkSession], DataFrame]
 
@@ -51,7 +52,7 @@ def isolated_session(spark: SparkSession, tables: Mapping[str, TableSource]) ->
 
     A table is given as a DataFrame or as a function that builds it from a session.
     """
-    session = spark.newSession()
+    session = new_session(spark)
     for name, source in tables.items():
         _on_session(session, source).createOrReplaceTempView(quote(name))
     return session

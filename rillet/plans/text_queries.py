@@ -7,13 +7,14 @@ every file as lines, count tokens and replace an output folder with ``token<TAB>
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.tokenize import tokens
 from rillet.operators import text as X
 from rillet.plans.topic_reports import approx_distinct
-from rillet.sources.tables import read_table
+from rillet.runtime import new_run_folder
+from rillet.sources.tables import read_table, write_table
 from rillet.sources.text import read_counts, read_text_files, read_text_lines, write_counts
 
 # Share of all occurrences that makes a token frequent.
@@ -78,6 +79,25 @@ def frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     return X.frequent_tokens(word_count(spark, folder), FREQUENT_SHARE)
 
 
+def file_keywords(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """The word tokens that best set each file apart from the others, for labels and search.
+
+    A word's score in a file is its count there times the logarithm of all files over the files
+    that hold the word, to six decimals. Returns the ``most`` highest per file, ties by word.
+    """
+    run = new_run_folder(spark, "file-keywords")
+    files = _files(spark, folder)
+    words = files.select("file_id", F.explode(tokens(F.col("body"), "words")).alias("token"))
+    counts = write_table(words.groupBy("file_id", "token").agg(F.count("*").alias("n")), f"{run}/counts")
+    # Read back from a table, so that the join may split a word that most files hold.
+    spread = write_table(counts.groupBy("token").agg(F.count("*").alias("files")), f"{run}/spread")
+    score = F.round(F.col("n") * F.log(F.lit(float(files.count())) / F.col("files")), 6)
+    best_first = Window.partitionBy("file_id").orderBy(F.desc("score"), "token")
+    return (counts.join(spread, "token").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
+            .select("file_id", "rank", "token", "n", "score"))
+
+
 def count_job(spark: SparkSession, input_folder: str, output_folder: str, kind: str) -> None:
     """Read every file of ``input_folder`` as lines, count ``kind`` tokens, replace the output."""
     lines = read_text_lines(spark, input_folder)
@@ -108,6 +128,19 @@ FROM (SELECT unnest(regexp_extract_all(body, '[^ \\t\\n\\r\\f]+')) AS token FROM
 GROUP BY token
 """
 
+FILE_KEYWORDS_DUCKDB = """
+WITH counts AS (
+  SELECT file_id, token, COUNT(*) AS n
+  FROM (SELECT file_id, unnest(regexp_extract_all(body, '[A-Za-z0-9_]+')) AS token FROM text_files)
+  GROUP BY file_id, token),
+scored AS (
+  SELECT file_id, token, n, ROUND(n * LN((SELECT COUNT(*) FROM text_files)
+         / CAST(COUNT(*) OVER (PARTITION BY token) AS DOUBLE)), 6) AS score FROM counts)
+SELECT file_id, CAST(ROW_NUMBER() OVER (PARTITION BY file_id ORDER BY score DESC, token) AS INTEGER) AS rank,
+       token, CAST(n AS BIGINT) AS n, score
+FROM scored QUALIFY rank <= 10
+"""
+
 FIRST_LINE_DUCKDB = """
 SELECT file_id, split_part(body, chr(10), 1) AS line FROM text_files
 """

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from rillet.operators import topics as T
 from rillet.plans.duckdb_sql import typed_topic_cte
 from rillet.plans.session_sql import run_sql
-from rillet.sources.tables import read_table
+from rillet.runtime import new_run_folder
+from rillet.sources.publish import publish_messages
+from rillet.sources.tables import read_table, write_table
 
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
@@ -84,8 +86,11 @@ def page_hits_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message that cannot be read under its topic's declared columns, with a reason."""
-    return T.malformed_messages(_log(spark, folder))
+    """Every message that cannot be read under its topic's declared columns, with a reason.
+
+    The messages are written to a quarantine table in a fresh run folder and read back.
+    """
+    return write_table(T.malformed_messages(_log(spark, folder)), new_run_folder(spark, "quarantine"))
 
 
 def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,14 +99,17 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed payments as keyless JSON messages, keyed by their source partition and offset.
+    """Typed payments published as keyless JSON messages to the topic folder of a fresh run folder.
 
-    A null column is left out of its message; ``rillet.sources.publish.publish_rows`` appends
-    such messages to a topic folder, one per line.
+    A null column is left out of its message. Returns the messages sent, with the partition and
+    offset that each payment came from.
     """
+    run = new_run_folder(spark, "payments-publish")
     typed = _typed(spark, folder, "payments")
-    return typed.select("msg_partition", "msg_offset",
-                        F.to_json(F.struct(*[F.col(c) for c, _ in T.PAYMENTS])).alias("value"))
+    sent = write_table(typed.select("msg_partition", "msg_offset", F.to_json(
+        F.struct(*[F.col(c) for c, _ in T.PAYMENTS])).alias("value")), f"{run}/sent")
+    publish_messages(sent, f"{run}/topics/payments")
+    return sent
 
 
 def payments_dedup(spark: SparkSession, folder: str) -> DataFrame:

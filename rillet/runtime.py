@@ -38,6 +38,16 @@ def build_session(master: str | None = None, app_name: str = "rillet",
     return builder.getOrCreate()
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with temporary views of its own and the SQL settings made on ``spark``."""
+    session = spark.newSession()
+    fresh = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and fresh.get(key) != value and spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors share: ``spark.checkpoint.dir``, or the warehouse if it is unset."""
     folder = spark.sparkContext.getCheckpointDir()

@@ -18,9 +18,21 @@ def json_messages(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("value"))
 
 
+def publish_messages(messages: DataFrame, topic_folder: str, by: str | None = None) -> None:
+    """Append the column ``value`` of ``messages`` to a topic folder, one message per line.
+
+    With ``by``, each value of that column has a folder ``<by>=<value>`` of its own.
+    """
+    if by is None:
+        messages.select("value").write.mode("append").text(topic_folder)
+    else:
+        (messages.select(by, "value").repartition(by)
+         .write.mode("append").partitionBy(by).text(topic_folder))
+
+
 def publish_rows(rows: DataFrame, topic_root: str, topic: str) -> None:
     """Append ``rows`` as one JSON message per line to the topic folder."""
-    json_messages(rows).write.mode("append").text(f"{topic_root.rstrip('/')}/{topic}")
+    publish_messages(json_messages(rows), f"{topic_root.rstrip('/')}/{topic}")
 
 
 def topic_folder_stream(spark: SparkSession, topic_root: str, topic: str,
