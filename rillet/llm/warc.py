@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from rillet.llm.frames import stage, tasks_for, utf8
 
-RANGES = 4096
+RANGES = 65_536
+READ_BYTES = 16_384
 PRINTABLE = "!#$%&'()*+,/:;=?@[]~"
 
 
@@ -149,11 +150,14 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shar
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each gzip member."""
-    while content:
-        reader = zlib.decompressobj(31)
-        record = reader.decompress(content)
-        content = reader.unused_data
-        head, _, rest = record.partition(b"\r\n\r\n")
+    at, content = 0, memoryview(content)
+    while at < len(content):
+        reader, parts = zlib.decompressobj(31), []
+        while not reader.eof and at < len(content):
+            part = content[at:at + READ_BYTES]
+            parts.append(reader.decompress(part))
+            at += len(part) - len(reader.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield headers, rest[:int(headers["Content-Length"])]
 
