@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.runtime import empty_frame
-
 from rillet.functions.json_decode import decode_json
 from rillet.functions.types import Columns, struct_type
 from rillet.operators import definitions as D
@@ -197,72 +195,32 @@ def payment_count_distribution_changelog(log_stream: DataFrame, job: ChangelogJo
     return job.run(stream, handle)
 
 
-# Hash buckets of the join key in the input history of the delta joins. Each staged file
-# holds whole buckets, sorted, so a filter on the buckets a micro-batch touched is answered
-# from Parquet row-group statistics and the other files' rows are never read.
-HISTORY_BUCKETS = 16
-
-
-def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(HISTORY_BUCKETS)))
-
-
-def _stage_bucketed(spark: SparkSession, job: ChangelogJob, rows: DataFrame, name: str,
-                    batch_id: int) -> DataFrame:
-    path = f"{job.state_folder(name)}/batch_id={batch_id}"
-    (rows.repartition("bucket").sortWithinPartitions("bucket")
-     .write.mode("overwrite").parquet(path))
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _bucketed_history(spark: SparkSession, job: ChangelogJob, name: str, batch_id: int,
-                      schema: T.StructType, buckets: list[int]) -> DataFrame:
-    """Rows staged under ``name`` by earlier batches, read only from ``buckets``."""
-    if batch_id == 0 or not buckets:
-        return empty_frame(spark, schema)
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(full).parquet(job.state_folder(name))
-    return (rows.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
-            .select(*schema.fieldNames()))
-
-
-def _buckets(*frames: DataFrame) -> list[int]:
-    """Distinct buckets of the given staged rows: at most HISTORY_BUCKETS small integers."""
-    union = frames[0].select("bucket")
-    for f in frames[1:]:
-        union = union.unionByName(f.select("bucket"))
-    return sorted(r[0] for r in union.distinct().collect())
-
-
 def _payments_and_accounts(spark: SparkSession, job: ChangelogJob, batch: DataFrame,
                            batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """This batch's payments and account versions, and the earlier ones that can meet them.
+    """This batch's payments and account versions, and those of earlier batches.
 
-    Both topics are staged as one bucketed table (``kind`` tells them apart) in one write.
+    Both topics are staged as one table (``kind`` tells them apart) in one write. Joins read it
+    back, so both sides are shuffled by account and a busy account can be split among tasks.
     """
     payments = (typed_rows(batch, "payments").select(*PAYMENT_KEYS)
                 .withColumn("kind", F.lit("p")))
     accounts = (typed_rows(batch, "accounts").select("account_id", "tier", "holder")
                 .withColumn("kind", F.lit("a")))
-    both = _with_bucket(payments.unionByName(accounts, allowMissingColumns=True), "account_id")
-    staged = _stage_bucketed(spark, job, both, "input", batch_id)
-    p_cols, a_cols = [*PAYMENT_KEYS, "bucket"], ["account_id", "tier", "holder", "bucket"]
-    new_p = staged.where(F.col("kind") == "p").select(*p_cols)
-    new_a = staged.where(F.col("kind") == "a").select(*a_cols)
-    if batch_id == 0:
-        return (new_p, new_a, empty_frame(spark, new_p.schema), empty_frame(spark, new_a.schema))
-    # Old payments matter only where accounts arrived; old accounts where either arrived.
-    old_p = (_bucketed_history(spark, job, "input", batch_id, staged.schema, _buckets(new_a))
-             .where(F.col("kind") == "p").select(*p_cols))
-    old_a = (_bucketed_history(spark, job, "input", batch_id, staged.schema, _buckets(new_p, new_a))
-             .where(F.col("kind") == "a").select(*a_cols))
+    staged = _stage(spark, job, payments.unionByName(accounts, allowMissingColumns=True), "input", batch_id)
+    earlier = job.history(spark, "input", batch_id, staged.schema)
+    new_p, old_p = (rows.where(F.col("kind") == "p").select(*PAYMENT_KEYS) for rows in (staged, earlier))
+    new_a, old_a = (rows.where(F.col("kind") == "a").select("account_id", "tier", "holder")
+                    for rows in (staged, earlier))
     return new_p, new_a, old_p, old_a
 
 
-def _newly_matched(new_a: DataFrame, old_a: DataFrame) -> DataFrame:
-    """(bucket, account id) of accounts whose first message arrived in this batch."""
-    return (new_a.select("bucket", "account_id").where(F.col("account_id").isNotNull()).distinct()
-            .join(old_a.select("bucket", "account_id"), ["bucket", "account_id"], "left_anti"))
+def _no_longer_unmatched(spark: SparkSession, job: ChangelogJob, batch_id: int, new_a: DataFrame,
+                         old_p: DataFrame, old_a: DataFrame) -> DataFrame:
+    """Earlier payments of accounts whose first message arrived in this batch."""
+    if batch_id == 0:
+        return old_p
+    first = new_a.select("account_id").join(old_a.select("account_id"), "account_id", "left_anti")
+    return old_p.join(_stage(spark, job, first, "first_accounts", batch_id), "account_id", "left_semi").select(*PAYMENT_KEYS)
 
 
 def payments_with_accounts_changelog(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
@@ -270,27 +228,25 @@ def payments_with_accounts_changelog(log_stream: DataFrame, job: ChangelogJob) -
 
     Per batch: new payments join all account versions, old payments join the new versions,
     new payments without any match are added padded, and old padded rows are withdrawn when
-    their account's first message arrives. Work follows the changes, not the history.
+    their account's first message arrives.
     """
     spark = log_stream.sparkSession
     stream = distinct_log_stream(log_stream, ["payments", "accounts"])
 
+    def padded(payments: DataFrame) -> DataFrame:
+        missing = F.lit(None).cast("string")
+        return payments.select(*PAYMENT_KEYS, missing.alias("tier"), missing.alias("holder"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_p, new_a, old_p, old_a = _payments_and_accounts(spark, job, batch, batch_id)
-        on = ["bucket", "account_id"]
         all_a = old_a.unionByName(new_a)
         cols = [*PAYMENT_KEYS, "tier", "holder"]
-        joined_new = new_p.join(all_a, on).select(*cols)
-        joined_old = old_p.join(new_a, on).select(*cols)
-        padded_new = (new_p.join(all_a.select(*on).distinct(), on, "left_anti")
-                      .select(*PAYMENT_KEYS, F.lit(None).cast("string").alias("tier"),
-                              F.lit(None).cast("string").alias("holder")))
-        padded_gone = (old_p.join(_newly_matched(new_a, old_a), on, "left_semi")
-                       .select(*PAYMENT_KEYS, F.lit(None).cast("string").alias("tier"),
-                               F.lit(None).cast("string").alias("holder")))
-        changes = (signed_rows(joined_new.unionByName(joined_old).unionByName(padded_new), True)
-                   .unionByName(signed_rows(padded_gone, False)))
-        job.write_changes(changes, batch_id)
+        # An outer join pads the new payments without a match.
+        joined_new = new_p.join(all_a, "account_id", "left").select(*cols)
+        joined_old = old_p.join(new_a, "account_id").select(*cols)
+        gone = _no_longer_unmatched(spark, job, batch_id, new_a, old_p, old_a)
+        job.write_changes(signed_rows(joined_new.unionByName(joined_old), True)
+                          .unionByName(signed_rows(padded(gone), False)), batch_id)
 
     return job.run(stream, handle)
 
@@ -302,10 +258,9 @@ def unmatched_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> St
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_p, new_a, old_p, old_a = _payments_and_accounts(spark, job, batch, batch_id)
-        on = ["bucket", "account_id"]
-        known = old_a.select(*on).unionByName(new_a.select(*on)).distinct()
-        added = new_p.join(known, on, "left_anti").select(*PAYMENT_KEYS)
-        gone = old_p.join(_newly_matched(new_a, old_a), on, "left_semi").select(*PAYMENT_KEYS)
+        known = old_a.select("account_id").unionByName(new_a.select("account_id"))
+        added = new_p.join(known, "account_id", "left_anti").select(*PAYMENT_KEYS)
+        gone = _no_longer_unmatched(spark, job, batch_id, new_a, old_p, old_a)
         job.write_changes(signed_rows(added, True).unionByName(signed_rows(gone, False)), batch_id)
 
     return job.run(stream, handle)
