@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.frames import stage, tasks_for, utf8
 
-RANGES = 65_536
+RANGES = 8192
 READ_BYTES = 16_384
 PRINTABLE = "!#$%&'()*+,/:;=?@[]~"
 
@@ -85,7 +85,7 @@ class RollingFile:
             self.number, self.out = self.number + 1, None
 
 
-def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shard_bytes: int = 128_000_000,
+def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shard_bytes: int = 32_000_000,
                date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages(page_id, url, html)`` to ``folder`` and return the manifest.
 
