@@ -4,8 +4,9 @@ Sorting every suffix of a large corpus is not needed to find repeated strings of
 
 1. Each window of ``size`` bytes gets a key from its content alone: the smallest hash of the short
    strings in it. Neighbouring windows mostly have the same key and form a *piece* of text.
-2. Only pieces whose key occurs in several documents can hold a repeated string. They are dealt out
-   by key, so equal windows come to the same shard, and equal pieces are kept once.
+2. Of equal texts only that of the smallest document goes on: the others are cut as a whole. Only
+   pieces whose key occurs in several different texts can then hold a repeated string. They are dealt
+   out by key, so equal windows come to the same shard, and equal pieces are kept once.
 3. Each shard sorts the suffixes of its pieces (Larsson and Sadakane: sort by first bytes, then
    refine the groups that are still equal by doubling the length), computes the common prefixes of
    neighbours (Kasai), and so knows the smallest document for each window. A shard too large for
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def window_keys(text: bytes, size: int) -> np.ndarray:
     return least
 
 
+def low_half(keys: np.ndarray) -> np.ndarray:
+    """The lower 32 bits, which tell the keys of one task or one text apart well enough to choose pieces."""
+    return keys & np.uint64(0xFFFFFFFF)
+
+
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and end position of each run of equal keys."""
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -180,9 +187,10 @@ def _repeated_spans(size: int):
     def run(table: pa.Table) -> list[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
         occurrences = []
+        unpack = zstandard.ZstdDecompressor().decompress
         for texts, lengths, which, rows, docs, places in zip(*(table.column(c).to_pylist() for c in (
                 "texts", "lengths", "which", "rows", "docs", "places")), strict=True):
-            ends = np.cumsum(np.frombuffer(lengths, np.int32))
+            texts, ends = unpack(texts), np.cumsum(np.frombuffer(lengths, np.int32))
             own = np.array([numbers.setdefault(texts[a:b], len(numbers)) for a, b in zip([0, *ends[:-1]], ends, strict=True)])
             occurrences.append((own[np.frombuffer(which, np.int32)], np.frombuffer(rows, np.int64),
                                 np.frombuffer(docs, np.int64), np.frombuffer(places, np.int64)))
@@ -224,28 +232,39 @@ def cut_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     usable = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= size))
-    total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Two hashes, so that different texts are never taken for equal ones.
+    content = ["content", "check"]
+    usable = usable.withColumns({"content": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")})
+    ids = stage(usable.select("row", "doc_id", *content, F.octet_length("text").cast("long").alias("length")), "text-ids")
+    firsts = stage(ids.groupBy(content).agg(F.min(F.struct("doc_id", "row")).alias("first"), F.max("length").alias("length"),
+                                            F.max("doc_id").alias("last")), "different-texts")
+    total = firsts.agg(F.sum("length")).first()[0] or 0
     keys_per_byte = 2 / (size - GRAM + 2)
     parts = tasks_for(spark, total * keys_per_byte, TASK_KEYS)
     shards = tasks_for(spark, total, SHARD_BYTES)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(1):
-                own = window_keys(text.as_py(), size)
-                found.append(np.unique(own[runs(own)[0]]))
+            found = {}
+            for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if number not in found:
+                    own = window_keys(text.as_py(), size)
+                    own = own[runs(own)[0]]
+                    part = (own >> np.uint64(33)) % np.uint64(parts)
+                    found[number] = np.unique(part << np.uint64(33) | low_half(own))
             if found:
-                yield pack_hashes(np.repeat(batch.column(0).to_numpy(), [len(x) for x in found]), np.concatenate(found), parts)
+                yield pack_hashes(np.repeat(np.array(list(found)), [len(x) for x in found.values()]),
+                                  np.concatenate(list(found.values())), parts)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             out: dict[int, tuple] = {}
             for row, doc, text, shared in zip(*(batch.column(batch.schema.get_field_index(c)) for c in ("row", "doc_id", "text", "shared")), strict=True):
                 row, doc, text = row.as_py(), doc.as_py(), text.as_py()
                 own = window_keys(text, size)
                 starts, ends = runs(own)
-                hit = np.isin(own[starts], shared.values.to_numpy().view(np.uint64))
+                hit = np.isin(low_half(own[starts]), shared.values.to_numpy().view(np.uint32))
                 shard = (own[starts[hit]] >> np.uint64(7)) % np.uint64(shards)
                 for number, a, b in zip(shard.tolist(), starts[hit].tolist(), ends[hit].tolist(), strict=True):
                     texts, which, rows, docs_, places = out.setdefault(number, ({}, [], [], [], []))
@@ -253,7 +272,7 @@ def cut_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                     rows.append(row)
                     docs_.append(doc)
                     places.append(a)
-            rows = [(n, b"".join(t), np.array([len(x) for x in t], np.int32).tobytes(), np.array(w, np.int32).tobytes(),
+            rows = [(n, pack(b"".join(t)), np.array([len(x) for x in t], np.int32).tobytes(), np.array(w, np.int32).tobytes(),
                      *(np.array(x, np.int64).tobytes() for x in rest)) for n, (t, w, *rest) in out.items()]
             names = ["shard", "texts", "lengths", "which", "rows", "docs", "places"]
             yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(7)], names=names)
@@ -278,11 +297,16 @@ def cut_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                 "n_bytes": pa.array([len(t) for t in batch.column(batch.schema.get_field_index("text")).to_pylist()], pa.int64()),
                 "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), "kept": pa.array(kept, pa.binary())})
 
-    packed = usable.select("row", "text").mapInArrow(keys, PACKED)
-    shared = stage(shared_hashes(packed, parts).groupBy(F.col("doc").alias("row")).agg(F.collect_set("value").alias("shared")), "shared-keys")
+    packed = usable.select("content", "text").mapInArrow(keys, PACKED)
+    low = F.col("value").bitwiseAND(0xFFFFFFFF)
+    signed = F.when(low < 1 << 31, low).otherwise(low - (1 << 32)).cast("int")
+    shared = shared_hashes(packed, parts).groupBy(F.col("doc").alias("content")).agg(F.collect_set(signed).alias("shared"))
+    shared = stage(shared.join(firsts, "content").select("first.row", "shared"), "shared-keys")
     dealt = docs.join(shared, "row").mapInArrow(pieces, """shard int, texts binary, lengths binary, which binary, rows binary,
                                                 docs binary, places binary""")
     found = stage(map_grouped(dealt, ["shard"], shards, "row long, start long, stop long", _repeated_spans(size)), "repeats")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+    copies = (ids.join(firsts.where("last > first.doc_id").select(*content, "first"), content)
+              .where("doc_id > first.doc_id").select("row", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop")))
+    found = found.union(copies).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     return docs.join(found, "row", "left").select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
