@@ -1,5 +1,7 @@
 """Sketch-based queries checked against exact answers computed with Spark."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -30,6 +32,21 @@ def test_distinct_keys_within_two_percent(spark):
         assert abs(r["keys_est"] - keys) <= 0.02 * keys
 
 
+def test_daily_users_within_two_percent(spark):
+    folder = data_dir("sf0.01")
+    users, logins = {}, {}
+    for r in (typed_topic(read_table(spark, folder, "topic_messages"), "logins")
+              .where("user_name is not null and ts_us is not null").select("user_name", "ts_us").collect()):
+        day = date(1970, 1, 1) + timedelta(days=r["ts_us"] // 86_400_000_000)
+        users.setdefault(day, set()).add(r["user_name"].strip(" ").lower())
+        logins[day] = logins.get(day, 0) + 1
+    got = {r["day"]: r for r in R.approx_daily_users(spark, folder).collect()}
+    assert users and got.keys() == users.keys()
+    for day, names in users.items():
+        assert got[day]["n_logins"] == logins[day]
+        assert abs(got[day]["users_est"] - len(names)) <= 0.02 * len(names)
+
+
 def test_quantile_ranks_within_one_percent(spark):
     folder = data_dir("sf0.01")
     pays = typed_topic(read_table(spark, folder, "topic_messages"), "payments").where(
