@@ -30,12 +30,13 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     total = np.full(count, int(mask, 2), np.uint64)
     for i, used in enumerate(mask):
         if used == "1":
-            total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+            total *= np.uint64(0x9E3779B97F4A7C15)
+            total += words[i:i + count]
     return mix(total)
 
 
 def words_of(text: str | None, known: WordHashes) -> np.ndarray:
-    return known.of([w.encode() for w in WORD.findall((text or "").lower())])
+    return known.of(WORD.findall((text or "").lower()))
 
 
 class Benchmark:

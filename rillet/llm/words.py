@@ -9,15 +9,15 @@ MAX_REMEMBERED = 1_000_000
 
 
 class WordHashes(dict):
-    """Word bytes -> 64-bit hash, remembering the words met (emptied when it grows large)."""
+    """Word, as text or bytes -> 64-bit hash, remembering the words met (emptied when it grows large)."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= MAX_REMEMBERED:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def of(self, words: list[str] | list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
