@@ -30,6 +30,8 @@ from rillet.llm.words import mix
 
 # Length of the hashed strings; keys and text bytes handled by one task; bytes of a suffix array.
 GRAM, TASK_KEYS, SHARD_BYTES, BLOCK_BYTES = 20, 3_000_000, 3_000_000, 2_000_000
+# Windows of a piece that stay together; a block is longer than BLOCK_BYTES by one such part at most.
+PART_WINDOWS = 10_000
 
 
 def eight_bytes(text: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -182,6 +184,22 @@ def _merge(blocks: list[tuple[list[bytes], np.ndarray]], size: int) -> list[np.n
     return [f[0] for f in found]
 
 
+def _first_in_shard(pieces: list[bytes], docs: np.ndarray, size: int) -> np.ndarray:
+    """Smallest documents of the windows of all pieces in turn, found in blocks.
+
+    Long pieces are cut into parts that overlap by ``size`` - 1 bytes, so each window is in one part.
+    """
+    parts, owners = [], []
+    for i, piece in enumerate(pieces):
+        for a in range(0, len(piece) - size + 1, PART_WINDOWS):
+            parts.append(piece[a:a + PART_WINDOWS + size - 1])
+            owners.append(i)
+    docs, ends = docs[owners], np.cumsum([len(p) for p in parts])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], BLOCK_BYTES), side="right"))
+    cuts = np.append(cuts, len(parts))
+    return np.concatenate(_merge([(parts[a:b], docs[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], size))
+
+
 def _repeated_spans(size: int):
     """Rows (row, start, stop) of bytes that a smaller document holds too, for one shard."""
     def run(table: pa.Table) -> list[pa.RecordBatch]:
@@ -199,10 +217,7 @@ def _repeated_spans(size: int):
         smallest = np.full(len(pieces), np.iinfo(np.int64).max)
         np.minimum.at(smallest, piece, docs)
         lengths = np.array([len(p) for p in pieces])
-        cuts = np.unique(np.searchsorted(np.cumsum(lengths), np.arange(0, lengths.sum(), BLOCK_BYTES), side="right"))
-        cuts = np.append(cuts, len(pieces))
-        blocks = [(pieces[a:b], smallest[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        first = np.concatenate(_merge(blocks, size))
+        first = _first_in_shard(pieces, smallest, size)
         windows = lengths - size + 1
         offset = np.cumsum(windows) - windows
         # All windows of all occurrences, marked if a smaller document has them.
