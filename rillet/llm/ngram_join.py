@@ -71,8 +71,9 @@ def slot_hashes(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         # Empty slots may be among those that agree.
         shared = min(shared, agree - (slots - len(starts)))
     if shared < 1:
-        # All slots that agree may be empty. Linked sets also share one of their first elements.
-        first = ngrams[:len(ngrams) - needed_overlap(len(ngrams), len(ngrams), percent) + 1]
+        # All slots that agree may be empty. Linked sets also share one of their first elements; a
+        # smaller partner may hold only ``percent`` per cent of this set.
+        first = ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1]
         found.append(mix(first ^ np.uint64(0x5555555555555555)))
     return np.concatenate(found), max(1, shared)
 
