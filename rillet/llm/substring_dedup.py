@@ -32,6 +32,8 @@ from rillet.llm.words import mix
 GRAM, TASK_KEYS, SHARD_BYTES, BLOCK_BYTES = 20, 3_000_000, 3_000_000, 2_000_000
 # Windows of a piece that stay together; a block is longer than BLOCK_BYTES by one such part at most.
 PART_WINDOWS = 10_000
+# Windows of occurrences that are looked up at once.
+LOOKUP_WINDOWS = 1_000_000
 
 
 def eight_bytes(text: np.ndarray, order: str = "<u8") -> np.ndarray:
@@ -202,7 +204,7 @@ def _first_in_shard(pieces: list[bytes], docs: np.ndarray, size: int) -> np.ndar
 
 def _repeated_spans(size: int):
     """Rows (row, start, stop) of bytes that a smaller document holds too, for one shard."""
-    def run(table: pa.Table) -> list[pa.RecordBatch]:
+    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
         occurrences = []
         unpack = zstandard.ZstdDecompressor().decompress
@@ -220,7 +222,13 @@ def _repeated_spans(size: int):
         first = _first_in_shard(pieces, smallest, size)
         windows = lengths - size + 1
         offset = np.cumsum(windows) - windows
-        # All windows of all occurrences, marked if a smaller document has them.
+        # A passage may occur in very many documents, so their windows are never held all at once.
+        cuts = np.flatnonzero(np.diff(np.cumsum(windows[piece]) // LOOKUP_WINDOWS)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(piece)], strict=True):
+            yield known_spans(first, windows, offset, piece[a:b], rows[a:b], docs[a:b], places[a:b])
+
+    def known_spans(first, windows, offset, piece, rows, docs, places) -> pa.RecordBatch:
+        # All windows of these occurrences, marked if a smaller document has them.
         counts = windows[piece]
         ends = np.cumsum(counts)
         within = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
@@ -228,8 +236,8 @@ def _repeated_spans(size: int):
         known = first[np.repeat(offset[piece], counts) + within] < docs[owner]
         begin = known & ~np.append(False, known[:-1] & (owner[1:] == owner[:-1]))
         end = known & ~np.append(known[1:] & (owner[1:] == owner[:-1]), False)
-        return [pa.record_batch({"row": rows[owner[begin]], "start": places[owner[begin]] + within[begin],
-                                 "stop": places[owner[end]] + within[end] + size})]
+        return pa.record_batch({"row": rows[owner[begin]], "start": places[owner[begin]] + within[begin],
+                                "stop": places[owner[end]] + within[end] + size})
 
     return run
 
