@@ -3,7 +3,8 @@
 Only whole documents are labelled, but a few sentences make a document toxic. The model
 therefore scores sentences: a sentence's log-odds are the sum of its words' weights, a word's
 weight comes from the word and its stems (so that unseen forms of a known word count), and the
-document's score is the noisy-or of its sentences: the chance that at least one is toxic. The
+document's score is the noisy-or of its sentences: the chance that at least one is toxic.
+Sentences with hardly any evidence don't add up, or every very long text would be toxic. The
 likelihood of the document labels trains the sentence scores, which then show where the
 offending sentences are.
 """
@@ -24,6 +25,8 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W_]+")
 BUCKETS = 1 << 18
 MAX_REMEMBERED = 500_000
+# Sentences less likely toxic than this count only by the likeliest of them.
+LEAST_EVIDENCE = 0.1
 
 
 def word_features(word: str) -> list[int]:
@@ -145,7 +148,9 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], threshold:
                     lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
                 spans = [m.span() for m in SENTENCE.finditer(lowered)]
                 odds = np.fromiter((scorer.log_odds(lowered[a:b]) for a, b in spans), float, len(spans))
-                scores.append(float(-np.expm1(-np.logaddexp(0, odds).sum())))
+                toxic = np.logaddexp(0, odds)  # -log P(clean)
+                evidence = toxic[toxic >= -np.log1p(-LEAST_EVIDENCE)].sum()
+                scores.append(float(-np.expm1(-max(evidence, toxic.max(initial=0)))))
                 found.append([{"start": spans[i][0], "end": spans[i][1], "score": float(1 / (1 + np.exp(-odds[i])))}
                               for i in np.flatnonzero(odds >= limit)])
             yield pa.record_batch({
