@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.decontamination import benchmark_passages
 from rillet.llm.embedding_links import embedding_classes
+from rillet.llm.fill_middle import fill_in_middle, restored_text
+from rillet.llm.frames import stage
 from rillet.llm.line_templates import drop_boilerplate
 from rillet.llm.mixing import mix_sources, word_count
 from rillet.llm.ngram_join import ngram_classes
 from rillet.llm.personal_data import find_personal_data, listed
+from rillet.llm.pieces import encode_texts
 from rillet.llm.secrets import find_secrets
 from rillet.llm.substring_dedup import cut_repeats
 from rillet.llm.toxicity import score_toxicity, toxicity_model
+from rillet.llm.vector_codes import codebook_digest, compress_vectors
 from rillet.llm.warc import read_warc, write_warc
 from rillet.runtime import new_run_folder
 from rillet.sources.tables import read_table
@@ -99,3 +105,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded with the vocabulary ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``, and decoded again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = encode_texts(read_table(spark, folder, "documents"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as 16 one-byte codes, with the error of each and of its label."""
+    found, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    codes = stage(found, "vector-codes")
+    largest = F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(
+        F.least(F.sum(F.col("error").cast("decimal(38,0)")), largest).cast("long").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def documents_fill_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, and restored."""
+    found = fill_in_middle(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"))
