@@ -48,10 +48,12 @@ def is_one_json_value(raw: Column) -> Column:
     """Whether a text is exactly one JSON value, with nothing after it (repeated keys are fine).
 
     The JSON reader stops at the end of the first value. Inside an array with a second element,
-    anything that follows the value shows.
+    or an object with a second field, anything that follows the value shows; a text can close
+    one of the two early, but not both.
     """
     elements = F.from_json(F.concat(F.lit("["), raw, F.lit(",0]")), "array<string>", _JSON_OPTIONS)
-    return F.coalesce(F.size(elements) == 2, F.lit(False))
+    fields = F.from_json(F.concat(F.lit('{"value":'), raw, F.lit(',"end":0}')), "end int", _JSON_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (fields["end"] == 0), F.lit(False))
 
 
 def text_after_object(raw: Column) -> Column:

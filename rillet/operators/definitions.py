@@ -109,6 +109,19 @@ def validate_definitions(log: DataFrame) -> DataFrame:
         "error")
 
 
+def readable_columns(definitions: DataFrame) -> DataFrame:
+    """Valid definitions as topics are read under them.
+
+    A definition may hold a column without a name. It stays in the catalog, but nothing can be read
+    into such a column: it is left out here, and so are definitions with no other column.
+    """
+    pairs = F.arrays_zip(F.col("column_names").alias("name"), F.col("column_types").alias("type"))
+    named = F.filter(pairs, lambda c: c["name"].isNotNull())
+    return (definitions.withColumn("__named", named).where(F.size("__named") > 0)
+            .withColumn("column_names", F.col("__named.name")).withColumn("column_types", F.col("__named.type"))
+            .drop("__named"))
+
+
 def catalog(validated: DataFrame) -> DataFrame:
     """Per (session, table_name): the valid definition with the greatest seq.
 

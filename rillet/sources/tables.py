@@ -15,6 +15,14 @@ TOPIC_MESSAGES_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+MESSAGE_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_seq", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+])
+
 TABLE_DEFS_SCHEMA = T.StructType([
     T.StructField("session", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -45,6 +53,7 @@ TEXT_FILES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "topic_messages": TOPIC_MESSAGES_SCHEMA,
+    "message_arrivals": MESSAGE_ARRIVALS_SCHEMA,
     "table_defs": TABLE_DEFS_SCHEMA,
     "sql_requests": SQL_REQUESTS_SCHEMA,
     "sessions": SESSIONS_SCHEMA,

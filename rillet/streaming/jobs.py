@@ -1,7 +1,6 @@
 """Streaming jobs over the topic log and the definition log.
 
-Every job reads its log as a stream with a checkpoint, drops repeated deliveries with the
-stream's own de-duplication state, and hands each micro-batch to ``foreachBatch``. The batch's
+Every job reads its log as a stream with a checkpoint, leaves out repeated deliveries, and hands each micro-batch to ``foreachBatch``. The batch's
 typed input is first written under the job's folder and read back, so the rest of the batch
 works from stable files (and the same files are the input history later batches join with).
 Outputs are written per batch id and overwritten on replay, so a restart from the checkpoint
@@ -10,7 +9,7 @@ neither loses nor repeats anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from rillet.functions.json_decode import decode_json
 from rillet.functions.types import Columns, struct_type
 from rillet.operators import definitions as D
 from rillet.operators.topics import MESSAGE_KEY, TOPIC_COLUMNS
+from rillet.streaming.deliveries import run_on_messages
 from rillet.streaming.changelog import (
     Accumulator, ChangelogJob, IncrementalAggregate, IS_ADD, add_merge, max_merge, min_merge,
     nullable_add_merge, signed_rows)
@@ -28,15 +28,6 @@ from rillet.streaming.changelog import (
 PAYMENT_KEYS = ["pay_id", "account_id", "amount"]
 
 
-def distinct_log_stream(log_stream: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Messages of ``topics`` from a streaming topic log, each delivered once.
-
-    The de-duplication keeps one state entry per message seen (RocksDB-backed with the
-    recommended settings); no watermark is used, because late messages must never be dropped.
-    """
-    return log_stream.where(F.col("topic").isin(list(topics))).dropDuplicates(MESSAGE_KEY)
-
-
 def typed_rows(messages: DataFrame, topic: str, columns: Columns | None = None) -> DataFrame:
     """Well-formed messages of ``topic`` in a batch of distinct messages, typed."""
     columns = columns if columns is not None else TOPIC_COLUMNS[topic]
@@ -59,7 +50,6 @@ def ingest_topic(log_stream: DataFrame, topic: str, job: ChangelogJob,
     """Append the typed rows of ``topic`` to ``<root>/typed`` and its malformed messages,
     with their reason, to ``<root>/quarantine``; one folder per micro-batch."""
     columns = columns if columns is not None else TOPIC_COLUMNS[topic]
-    stream = distinct_log_stream(log_stream, [topic])
 
     spark = log_stream.sparkSession
 
@@ -74,7 +64,7 @@ def ingest_topic(log_stream: DataFrame, topic: str, job: ChangelogJob,
                  F.col("__message").alias("value"))
          .write.mode("overwrite").parquet(f"{job.root}/quarantine/batch_id={batch_id}"))
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, [topic], handle)
 
 
 def read_ingested(spark: SparkSession, job: ChangelogJob, topic: str,
@@ -88,30 +78,26 @@ def read_ingested(spark: SparkSession, job: ChangelogJob, topic: str,
 
 
 def scan_topics(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
-    """Raw messages of every topic, each once, appended to ``<root>/messages`` (file sink)."""
-    stream = log_stream.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "value")
-    return (stream.writeStream.format("parquet").option("checkpointLocation", job.checkpoint)
-            .option("path", f"{job.root}/messages").trigger(availableNow=True).start())
+    """Raw messages of every topic, each once, in ``<root>/messages``; one folder per micro-batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*MESSAGE_KEY, "value").write.mode("overwrite")
+         .parquet(f"{job.root}/messages/batch_id={batch_id}"))
+
+    return run_on_messages(job, log_stream, None, handle)
 
 
 # ---------------------------------------------------------------- changelogs
 
 def failed_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
-    """Insert-only query (failed payments) as a changelog: every change is an add.
-
-    Stateless apart from de-duplication, so it streams straight into a Parquet file sink,
-    whose commit log makes each micro-batch land exactly once.
-    """
-    stream = distinct_log_stream(log_stream, ["payments"])
-    typed = typed_rows(stream, "payments")
-    return append_changelog(typed.where(F.col("status") == "failed").select(*PAYMENT_KEYS), job)
+    """Insert-only query (failed payments) as a changelog: every change is an add."""
+    return append_changelog(log_stream, job, "payments", lambda payments: payments.where(
+        F.col("status") == "failed").select(*PAYMENT_KEYS))
 
 
 def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
                         agg: IncrementalAggregate, key_types: dict[str, T.DataType]) -> StreamingQuery:
     """Changelog of a grouped aggregate over typed rows of ``topic``."""
     spark = log_stream.sparkSession
-    stream = distinct_log_stream(log_stream, [topic])
     schema = agg.state_schema(key_types)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +108,7 @@ def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
         job.write_state(spark, new_state, "accumulators", batch_id)
         job.write_changes(changes, batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, [topic], handle)
 
 
 def status_totals_aggregate() -> IncrementalAggregate:
@@ -165,7 +151,6 @@ def payment_count_distribution_changelog(log_stream: DataFrame, job: ChangelogJo
     account) are the delta of the outer one, so no level is recomputed from history.
     """
     spark = log_stream.sparkSession
-    stream = distinct_log_stream(log_stream, ["payments"])
     inner = IncrementalAggregate(
         keys=["account_id"],
         accumulators=[Accumulator("n", F.count(F.lit(1)), add_merge, T.LongType())],
@@ -192,7 +177,7 @@ def payment_count_distribution_changelog(log_stream: DataFrame, job: ChangelogJo
         job.write_state(spark, new_outer, "per_count", batch_id)
         job.write_changes(changes, batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, ["payments"], handle)
 
 
 def _payments_and_accounts(spark: SparkSession, job: ChangelogJob, batch: DataFrame,
@@ -231,7 +216,6 @@ def payments_with_accounts_changelog(log_stream: DataFrame, job: ChangelogJob) -
     their account's first message arrives.
     """
     spark = log_stream.sparkSession
-    stream = distinct_log_stream(log_stream, ["payments", "accounts"])
 
     def padded(payments: DataFrame) -> DataFrame:
         missing = F.lit(None).cast("string")
@@ -248,13 +232,12 @@ def payments_with_accounts_changelog(log_stream: DataFrame, job: ChangelogJob) -
         job.write_changes(signed_rows(joined_new.unionByName(joined_old), True)
                           .unionByName(signed_rows(padded(gone), False)), batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, ["payments", "accounts"], handle)
 
 
 def unmatched_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
     """Changelog of payments with no account message yet (NOT EXISTS on account_id)."""
     spark = log_stream.sparkSession
-    stream = distinct_log_stream(log_stream, ["payments", "accounts"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_p, new_a, old_p, old_a = _payments_and_accounts(spark, job, batch, batch_id)
@@ -263,7 +246,7 @@ def unmatched_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> St
         gone = _no_longer_unmatched(spark, job, batch_id, new_a, old_p, old_a)
         job.write_changes(signed_rows(added, True).unionByName(signed_rows(gone, False)), batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, ["payments", "accounts"], handle)
 
 
 # ---------------------------------------------------------------- account table upsert
@@ -289,7 +272,6 @@ def upsert_accounts(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
     """Merge each micro-batch of the accounts topic into a per-account table of the newest
     version (greatest offset) and the number of versions."""
     spark = log_stream.sparkSession
-    stream = distinct_log_stream(log_stream, ["accounts"])
     agg = accounts_upsert()
     schema = agg.state_schema({"account_id": T.LongType()})
 
@@ -300,7 +282,7 @@ def upsert_accounts(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
         new_state, _ = agg.step(old, delta)
         job.write_state(spark, new_state, "accounts", batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, ["accounts"], handle)
 
 
 def latest_state(spark: SparkSession, job: ChangelogJob, name: str,
@@ -359,12 +341,14 @@ def read_catalog(spark: SparkSession, job: ChangelogJob) -> DataFrame:
 
 # ---------------------------------------------------------------- generic changelogs
 
-def append_changelog(changes_of_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
-    """Changelog of an insert-only streaming query (filters, projections, UNION ALL, unnest):
-    every result row is an add, written once per micro-batch by a Parquet file sink."""
-    signed = changes_of_stream.select(F.lit(True).alias(IS_ADD), *changes_of_stream.columns)
-    return (signed.writeStream.format("parquet").option("checkpointLocation", job.checkpoint)
-            .option("path", job.changes).trigger(availableNow=True).start())
+def append_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
+                     query: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Changelog of an insert-only ``query`` (filters, projections, unnest) over the typed rows of
+    ``topic``: every result row is an add, and a micro-batch reads its own messages only."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        job.write_changes(signed_rows(query(typed_rows(batch, topic)), True), batch_id)
+
+    return run_on_messages(job, log_stream, [topic], handle)
 
 
 class TableFeed:
@@ -395,7 +379,6 @@ def query_changelog(log_stream: DataFrame, job: ChangelogJob, tables: dict[str,
 
     spark = log_stream.sparkSession
     topics = sorted({feed.topic for feed in tables.values()})
-    stream = distinct_log_stream(log_stream, topics)
     keyed = result_key is not None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -430,4 +413,4 @@ def query_changelog(log_stream: DataFrame, job: ChangelogJob, tables: dict[str,
         job.write_changes(changes, batch_id)
         job.write_state(spark, new_result, "result", batch_id)
 
-    return job.run(stream, handle)
+    return run_on_messages(job, log_stream, topics, handle)

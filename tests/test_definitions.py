@@ -61,6 +61,20 @@ def test_catalog_keeps_last_valid(spark):
     assert ("s1", "t2") not in cat
 
 
+def test_text_after_a_definition(spark):
+    whole = msg("t", ["a"], ["int"])
+    rows = [("s", 1, whole + ",2]"), ("s", 2, whole + "," + whole + "]"), ("s", 3, whole + ',"x":2}'), ("s", 4, whole[:-1] + ',"tblName":"u"}')]
+    found = {r["seq"]: r["error"] for r in D.validate_definitions(_log(spark, rows)).collect()}
+    assert found == {1: "not_json", 2: "not_json", 3: "not_json", 4: None}
+
+
+def test_columns_without_a_name_are_not_read(spark):
+    rows = [("s", 1, msg("t", [None, "b"], ["int", "string"])), ("s", 2, msg("u", [None], ["int"]))]
+    validated = D.validate_definitions(_log(spark, rows))
+    assert [r["error"] for r in validated.collect()] == [None, None]
+    assert [(r["column_names"], r["column_types"]) for r in D.readable_columns(validated).collect()] == [(["b"], ["string"])]
+
+
 def test_catalog_merge_matches_whole_log(spark):
     log = _log(spark, ROWS)
     whole = sorted(D.catalog(D.validate_definitions(log)).collect())

@@ -27,6 +27,12 @@ CASES = [
     ('[{"id":1}]', None, "not_object"),
     ("null", None, "not_object"),
     ('"text"', None, "not_object"),
+    ('{"id":1,"id":2}', (2, None, None, None), None),
+    # Text that closes an array or object put around it.
+    ('{"id":1},2]', None, "not_json"),
+    ('{"id":1},{"id":2}]', None, "not_json"),
+    ('{"id":1},"x":2}', None, "not_json"),
+    ("5,6]", None, "not_json"),
     ("", None, "empty"),
     (None, None, "empty"),
 ]
