@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.operators import definitions as D
-from rillet.operators.topics import PAYMENTS, TOPIC_COLUMNS
+from rillet.operators.topics import PAYMENTS, TOPIC_COLUMNS, payments_dedup, typed_topic
 from rillet.functions.json_decode import decode_json
 from rillet.functions.types import declared_columns, struct_type
 from rillet.runtime import new_run_folder
 from rillet.sources.publish import publish_rows, topic_folder_stream
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import jobs as J
-from rillet.streaming.changelog import ChangelogJob, IS_ADD, fold, read_changes, run_to_end
+from rillet.streaming.changelog import ChangelogJob, fold, read_changes, run_to_end
+from rillet.streaming.ledger import read_ledger, write_ledger
 from rillet.plans.duckdb_sql import typed_topic_cte
+from rillet.plans.topic_reports import PAYMENTS_DEDUP_DUCKDB
 from rillet.plans.topic_reports import payments_typed as payments_typed_batch
 
 
@@ -69,8 +71,8 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic's raw messages, each once, streamed with offsets in a checkpoint."""
     job = _job(spark, "topic-scan")
     run_to_end(J.scan_topics(_log_stream(spark, folder), job))
-    schema = "topic STRING, msg_partition INT, msg_offset BIGINT, value STRING"
-    return spark.read.schema(schema).parquet(f"{job.root}/messages")
+    schema = "topic STRING, msg_partition INT, msg_offset BIGINT, value STRING, batch_id BIGINT"
+    return spark.read.schema(schema).parquet(f"{job.root}/messages").drop("batch_id")
 
 
 def accounts_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +82,19 @@ def accounts_latest(spark: SparkSession, folder: str) -> DataFrame:
     return J.read_accounts_table(spark, job)
 
 
+def payments_with_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment once, with the account version that was current when it arrived.
+
+    The ledger holds every payment message; of those with one ``pay_id``, the result keeps the first by
+    partition and offset, as ``payments_dedup`` does.
+    """
+    job = _job(spark, "payment-ledger")
+    log = read_table(spark, folder, "topic_messages")
+    run_to_end(write_ledger(stream_table(spark, folder, "message_arrivals"), log, job))
+    kept = payments_dedup(typed_topic(log, "payments")).select("msg_partition", "msg_offset")
+    return read_ledger(spark, job).join(kept, ["msg_partition", "msg_offset"]).drop("msg_partition", "msg_offset")
+
+
 def register_session_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's catalog, maintained from the definition log read as a stream."""
     job = _job(spark, "session-catalog")
@@ -91,11 +106,7 @@ def changelog_append(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog of failed payments (insert-only: every change is an add)."""
     job = _job(spark, "failed-payments")
     run_to_end(J.failed_payments_changelog(_log_stream(spark, folder), job))
-    schema = T.StructType([T.StructField(IS_ADD, T.BooleanType()),
-                           T.StructField("pay_id", T.LongType()),
-                           T.StructField("account_id", T.LongType()),
-                           T.StructField("amount", T.DoubleType())])
-    return spark.read.schema(schema).parquet(job.changes)
+    return read_changes(spark, job, UNMATCHED_SCHEMA).drop("batch_id")
 
 
 def _folded(spark: SparkSession, job: ChangelogJob, schema: T.StructType) -> DataFrame:
@@ -234,3 +245,11 @@ SELECT status, CAST(COUNT(*) AS BIGINT) AS n_payments,
        CAST(SUM(CAST(amount AS DECIMAL(28,2))) AS DOUBLE) AS total_amount
 FROM payments GROUP BY status
 """
+
+PAYMENTS_WITH_ACCOUNT_DUCKDB = "WITH " + typed_topic_cte("accounts", TOPIC_COLUMNS["accounts"]) + ", deduplicated AS (" + PAYMENTS_DEDUP_DUCKDB + """),
+arrived AS (SELECT topic, msg_partition, msg_offset, MIN(arrival_seq) AS arrival_seq FROM message_arrivals GROUP BY ALL),
+p AS (SELECT d.*, arrival_seq FROM deduplicated d JOIN arrived a ON topic = 'payments' AND a.msg_partition = d.msg_partition AND a.msg_offset = d.msg_offset),
+v AS (SELECT c.*, arrival_seq FROM accounts c JOIN arrived a ON topic = 'accounts' AND a.msg_partition = c.msg_partition AND a.msg_offset = c.msg_offset)
+SELECT p.pay_id, p.account_id, p.amount, p.currency, p.status, v.tier, v.holder, v.country, v.risk, v.msg_offset AS account_offset
+FROM p ASOF LEFT JOIN v ON p.account_id = v.account_id AND p.arrival_seq >= v.arrival_seq
+"""
