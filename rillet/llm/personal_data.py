@@ -70,7 +70,7 @@ def mod97(account: Column) -> Column:
 
 def _confirmed(kind: str, found: Column) -> Column:
     if kind == "ip":
-        return F.forall(F.split(found, r"\."), lambda part: F.length(F.ltrim(F.lit("0"), part)).between(0, 3)
+        return F.forall(F.split(found, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))).between(0, 3)
                         & (F.right(part, F.lit(3)).cast("int") <= 255))
     if kind == "card":
         return F.length(_digits(found)).between(14, 19) & luhn(_digits(found))

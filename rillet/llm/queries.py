@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.decontamination import benchmark_passages
@@ -67,12 +67,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
 
 
-def _span_digest(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+def _span_digest(found: DataFrame, base: tuple[str, ...], *more: Column) -> DataFrame:
     """Counts per base kind, a digest of the base spans, and all spans as text."""
     known = F.filter("spans", lambda s: s["kind"].isin(*base))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), *more)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +81,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in all documents."""
-    return _span_digest(find_personal_data(read_table(spark, folder, "documents")), ("email", "ip", "card", "phone"))
+    """Personal data in all documents; ``n_likely`` counts the spans that a checksum or the words before them support."""
+    likely = F.size(F.filter("spans", lambda s: s["score"] >= 0.6)).cast("long").alias("n_likely")
+    return _span_digest(find_personal_data(read_table(spark, folder, "documents")), ("email", "ip", "card", "phone"), likely)
 
 
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
