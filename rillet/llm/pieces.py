@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -24,15 +26,19 @@ from rillet.llm.frames import utf8
 
 SPACE = "▁"  # stands for a space in pieces
 # Longest word (in characters) that is merged together with others, and how many a task remembers.
-SHORT, REMEMBERED = 32, 300_000
+SHORT, REMEMBERED = 32, 500_000
 # Characters of the texts that are encoded together.
 TOGETHER = 1_000_000
 # Ids and characters have numbers below this.
 NUMBERS = 1 << 31
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, np.int32).tobytes()
+
+
 class PieceEncoder(dict):
-    """Word of a normalised text -> its ids, for the vocabulary of a model file."""
+    """Word of a normalised text -> its ids (as 32-bit integers in bytes), for the vocabulary of a model file."""
 
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -49,12 +55,15 @@ class PieceEncoder(dict):
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else "(?s:.+)").findall
         self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
-        # Every pair of symbols that makes a piece, in the order of ``pairs``; the last entry is for no pair.
         self.none = len(spec.pieces)
+        self.letters = np.arange(sys.maxunicode + 1) + self.none + 1
+        self.letters[[ord(p) for p in self.pieces if len(p) == 1]] = [i for p, i in self.pieces.items() if len(p) == 1]
+        self.letters[0] = self.none
+        # Every pair of symbols that makes a piece; the last entry of the arrays, at -1, is for no pair.
         made = sorted((self.number(piece[:i]) * NUMBERS + self.number(piece[i:]), self.scores[piece], whole)
                       for piece, whole in self.pieces.items() for i in range(1, len(piece))
                       if all(len(part) == 1 or part in self.pieces for part in (piece[:i], piece[i:])))
-        self.pairs = np.array([m[0] for m in made] + [np.iinfo(np.int64).max])
+        self.pairs = pd.Index([m[0] for m in made])
         self.pair_scores = np.array([m[1] for m in made] + [np.inf])
         self.unions = np.array([m[2] for m in made] + [self.none])
 
@@ -63,19 +72,14 @@ class PieceEncoder(dict):
         return self.pieces[symbol] if symbol in self.pieces else self.none + 1 + ord(symbol)
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Places of pairs of ids in ``pairs``."""
-        wanted = left * NUMBERS + right
-        place = np.searchsorted(self.pairs, wanted)
-        return np.where(self.pairs[place] == wanted, place, len(self.pairs) - 1)
+        """Places of pairs of symbols in ``pairs``, or -1."""
+        return self.pairs.get_indexer((left * NUMBERS + right).ravel()).reshape(left.shape)
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words of at most ``SHORT`` characters."""
-        length = max(map(len, words))
-        letters = np.array(words).view(np.uint32).reshape(len(words), length)
-        known, place = np.unique(letters, return_inverse=True)
-        numbers = np.array([self.number(chr(c)) if c else self.none for c in known.tolist()])
-        rows, symbols = np.arange(len(words)), numbers[place.reshape(letters.shape)]
+        rows, symbols = np.arange(len(words)), self.letters[np.array(words).view(np.uint32).reshape(len(words), -1)]
         agenda = self.pair(symbols[:, :-1], symbols[:, 1:])
+        merged = np.full(symbols.shape, self.none)
         while len(rows):
             if agenda.shape[1]:
                 best = self.pair_scores[agenda].argmin(1)
@@ -83,10 +87,7 @@ class PieceEncoder(dict):
             else:
                 union = np.full(len(rows), self.none)
             done = union == self.none
-            for i, found in zip(rows[done].tolist(), symbols[done].tolist(), strict=True):
-                ids = found[:found.index(self.none)] if self.none in found else found
-                self[words[i]] = tuple(ids if max(ids) < self.none else [
-                    i for s in ids for i in (self.ids(chr(s - self.none - 1)) if s > self.none else [s])])
+            merged[rows[done], :symbols.shape[1]] = symbols[done]
             if done.all():
                 break
             rows, symbols, agenda, best, union = (x[~done] for x in (rows, symbols, agenda, best, union))
@@ -98,6 +99,12 @@ class PieceEncoder(dict):
                 row = at[(side >= 0) & (side < agenda.shape[1])]
                 side = side[row]
                 agenda[row, side] = self.pair(symbols[row, side], symbols[row, side + 1])
+        data, width = merged.astype(np.int32).tobytes(), 4 * merged.shape[1]
+        stops = (np.arange(len(words)) * width + 4 * (merged != self.none).sum(1)).tolist()
+        self.update(zip(words, map(data.__getitem__, map(slice, range(0, len(data), width), stops)), strict=True))
+        for i in np.flatnonzero((merged > self.none).any(1)).tolist():
+            symbols = merged[i][merged[i] != self.none].tolist()
+            self[words[i]] = packed(i for s in symbols for i in (self.ids(chr(s - self.none - 1)) if s > self.none else [s]))
 
     def merge(self, word: str) -> list[int]:
         """The ids of a word of any length and any characters."""
@@ -149,25 +156,24 @@ class PieceEncoder(dict):
             parts.append(word[start:])
         return parts
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts."""
         split = [self.split(text) for text in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        new = {word for words in split for word in words if len(word) <= SHORT and "\0" not in word}.difference(self)
-        for low, high in ((0, 8), (8, 16), (16, SHORT)):
-            words = [word for word in new if low < len(word) <= high]
-            if words:
-                self.learn(words)
-        found = [list(chain.from_iterable(map(self.__getitem__, words))) for words in split]
+        new = [word for word in set(chain.from_iterable(split)).difference(self) if len(word) <= SHORT and "\0" not in word]
+        new.sort(key=len)
+        for _, words in groupby(new, lambda word: (len(word) + 2) // 3):
+            self.learn(list(words))
+        found = [np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32) for words in split]
         if self.bytes:
             return found
         # Without ids for bytes, neighbouring unknown characters count as one.
         unknown = self.library.unk_id()
-        return [[i for n, i in enumerate(ids) if i != unknown or not n or ids[n - 1] != unknown] for ids in found]
+        return [ids[(ids != unknown) | np.append(True, ids[:-1] != unknown)[:len(ids)]] for ids in found]
 
-    def __missing__(self, word: str) -> list[int]:
-        return self.merge(word)
+    def __missing__(self, word: str) -> bytes:
+        return packed(self.merge(word))
 
 
 @lru_cache(1)
@@ -204,10 +210,12 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = _encoder(model.value)
         for batch in _portions(batches):
             texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-            ids = encoder.encode(texts)
+            found = encoder.encode(texts)
+            ids = [i.tolist() for i in found]
             expected = encoder.library.encode(texts, num_threads=1)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+                "doc_id": batch.column("doc_id"),
+                "ids": pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found)),
                 "decoded": pa.array(encoder.library.decode(ids, num_threads=1), pa.string()),
                 "agrees": pa.array([a == b for a, b in zip(ids, expected, strict=True)], pa.bool_())})
 

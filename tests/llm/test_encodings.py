@@ -53,7 +53,7 @@ def test_ids_without_bytes():
     spec.pieces.extend(kept)
     encoder = PieceEncoder(spec.SerializeToString())
     texts = [t or "" for t in odd_texts(300)]
-    assert encoder.encode(texts) == encoder.library.encode(texts)
+    assert [i.tolist() for i in encoder.encode(texts)] == encoder.library.encode(texts)
 
 
 def test_hilbert_keys_follow_a_curve():
