@@ -5,16 +5,22 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_REMEMBERED = 1_000_000
+# Words that a task remembers, and the longest of them: some 30 MB.
+MAX_REMEMBERED, MAX_LENGTH = 200_000, 40
 
 
 class WordHashes(dict):
-    """Word, as text or bytes -> 64-bit hash, remembering the words met (emptied when it grows large)."""
+    """Word, as text or bytes -> 64-bit hash, remembering short words (emptied when it grows large)."""
+
+    def hash(self, word: str | bytes) -> int:
+        return xxhash.xxh64_intdigest(word)
 
     def __missing__(self, word: str | bytes) -> int:
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self.hash(word)
+        if len(word) <= MAX_LENGTH:
+            if len(self) >= MAX_REMEMBERED:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[str] | list[bytes]) -> np.ndarray:
