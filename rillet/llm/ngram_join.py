@@ -35,7 +35,9 @@ from rillet.llm.words import WordHashes, mix, shingles
 # Set sizes that share a number of slots; each range reaches this much further than the last.
 SIZE_STEP = 1.4
 # N-grams of one block of a family, and slots handled by one task.
-BLOCK_NGRAMS, TASK_SLOTS = 1_500_000, 2_000_000
+BLOCK_NGRAMS, TASK_SLOTS = 1_000_000, 1_000_000
+# Documents whose slots a task packs at a time.
+PACKED_DOCS = 4_000
 
 
 def needed_overlap(a, b, percent: int):
@@ -82,7 +84,7 @@ def _families(docs: DataFrame, words: int, percent: int, parts: int, tasks: int)
     """``(node, component)``: documents that share enough slots, directly or through others."""
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in (b.slice(i, PACKED_DOCS) for b in batches for i in range(0, b.num_rows, PACKED_DOCS)):
             seen, ids, found, shared = {}, [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ngrams = shingles(text.as_py(), words, known)
