@@ -44,6 +44,12 @@ def count_tokens(texts: DataFrame, kind: str, text_col: str) -> DataFrame:
     return exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def token_places(tokens_of_lines: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """Per token and file that holds it: ``n`` occurrences, and the ``lines`` that hold it, ascending."""
+    return (tokens_of_lines.groupBy("token", id_col)
+            .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("lines")))
+
+
 def frequent_tokens(counts: DataFrame, min_share: float) -> DataFrame:
     """Tokens making up at least ``min_share`` of all occurrences, with their counts.
 

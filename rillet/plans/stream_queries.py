@@ -21,7 +21,9 @@ from rillet.sources.publish import publish_rows, topic_folder_stream
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import jobs as J
 from rillet.streaming.changelog import ChangelogJob, fold, read_changes, run_to_end
+from rillet.streaming.history import maintain_account_history, read_account_history
 from rillet.streaming.ledger import read_ledger, write_ledger
+from rillet.streaming.summaries import metric_summary_changelog
 from rillet.plans.duckdb_sql import typed_topic_cte
 from rillet.plans.topic_reports import PAYMENTS_DEDUP_DUCKDB
 from rillet.plans.topic_reports import payments_typed as payments_typed_batch
@@ -82,6 +84,13 @@ def accounts_latest(spark: SparkSession, folder: str) -> DataFrame:
     return J.read_accounts_table(spark, job)
 
 
+def accounts_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per period in which an account's record stayed the same, for audits."""
+    job = _job(spark, "accounts-history")
+    run_to_end(maintain_account_history(_log_stream(spark, folder), job))
+    return read_account_history(spark, job)
+
+
 def payments_with_account(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment once, with the account version that was current when it arrived.
 
@@ -176,6 +185,18 @@ def changelog_sink_readback(spark: SparkSession, folder: str) -> DataFrame:
     return _folded(spark, job, DISTRIBUTION_SCHEMA)
 
 
+METRIC_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("metric", T.StringType()), T.StructField("n", T.LongType()), T.StructField("n_devices", T.LongType()),
+    T.StructField("avg_value", T.DoubleType()), T.StructField("stddev_value", T.DoubleType())])
+
+
+def changelog_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog of a live summary per sensor metric (devices, mean, spread), folded."""
+    job = _job(spark, "metric-summary")
+    run_to_end(metric_summary_changelog(_log_stream(spark, folder), job))
+    return _folded(spark, job, METRIC_SUMMARY_SCHEMA)
+
+
 # A definition message declaring the payments topic with its eight columns.
 PAYMENTS_DEFINITION = (
     '{"schema":"demo","tblName":"payments",'
@@ -253,3 +274,26 @@ v AS (SELECT c.*, arrival_seq FROM accounts c JOIN arrived a ON topic = 'account
 SELECT p.pay_id, p.account_id, p.amount, p.currency, p.status, v.tier, v.holder, v.country, v.risk, v.msg_offset AS account_offset
 FROM p ASOF LEFT JOIN v ON p.account_id = v.account_id AND p.arrival_seq >= v.arrival_seq
 """
+
+METRIC_SUMMARY_DUCKDB = "WITH " + typed_topic_cte("readings", TOPIC_COLUMNS["readings"]) + """
+SELECT metric, CAST(COUNT(*) AS BIGINT) AS n, CAST(COUNT(DISTINCT device_id) AS BIGINT) AS n_devices,
+       AVG(CAST(value AS DOUBLE)) AS avg_value, STDDEV_SAMP(CAST(value AS DOUBLE)) AS stddev_value
+FROM readings GROUP BY metric
+"""
+
+ACCOUNTS_HISTORY_DUCKDB = "WITH " + typed_topic_cte("accounts", TOPIC_COLUMNS["accounts"]) + """,
+versions AS (
+  SELECT DISTINCT a.*, produced_at, {'h': holder, 't': tier, 'c': country, 'r': risk, 'o': opened_us} AS record
+  FROM accounts a JOIN topic_messages m ON topic = 'accounts' AND a.msg_partition = m.msg_partition AND a.msg_offset = m.msg_offset
+  WHERE account_id IS NOT NULL),
+compared AS (
+  SELECT *, CAST(record IS DISTINCT FROM LAG(record) OVER w AS INTEGER) AS starts FROM versions
+  WINDOW w AS (PARTITION BY account_id ORDER BY msg_offset, msg_partition)),
+numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY account_id ORDER BY msg_offset, msg_partition) AS period FROM compared),
+counted AS (SELECT *, COUNT(*) OVER (PARTITION BY account_id, period) AS n_versions FROM numbered)
+SELECT account_id, msg_partition, msg_offset AS from_offset,
+       LEAD(msg_offset) OVER (PARTITION BY account_id ORDER BY period) AS to_offset,
+       produced_at AS changed_at, holder, tier, country, risk, opened_us, n_versions
+FROM counted WHERE starts = 1
+"""

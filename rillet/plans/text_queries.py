@@ -16,6 +16,7 @@ from rillet.plans.topic_reports import approx_distinct
 from rillet.runtime import new_run_folder
 from rillet.sources.tables import read_table, write_table
 from rillet.sources.text import read_counts, read_text_files, read_text_lines, write_counts
+from rillet.sources.word_index import read_index, write_index
 
 # Share of all occurrences that makes a token frequent.
 FREQUENT_SHARE = 0.001
@@ -98,6 +99,16 @@ def file_keywords(spark: SparkSession, folder: str, most: int = 10) -> DataFrame
             .select("file_id", "rank", "token", "n", "score"))
 
 
+def text_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A search index over the files, written and read back: for every word, the files and lines that hold it.
+
+    ``find_word`` looks up a word in an index written this way.
+    """
+    index = f"{new_run_folder(spark, 'text-index')}/words"
+    write_index(X.token_places(tokenize_words(spark, folder)), index)
+    return read_index(spark, index)
+
+
 def count_job(spark: SparkSession, input_folder: str, output_folder: str, kind: str) -> None:
     """Read every file of ``input_folder`` as lines, count ``kind`` tokens, replace the output."""
     lines = read_text_lines(spark, input_folder)
@@ -168,3 +179,8 @@ def _tokens_duckdb(pattern: str) -> str:
 
 TOKENIZE_WORDS_DUCKDB = _tokens_duckdb(r"[A-Za-z0-9_]+")
 TOKENIZE_WHITESPACE_DUCKDB = _tokens_duckdb(r"[^ \t\n\r\f]+")
+
+TEXT_INDEX_DUCKDB = "WITH words AS (" + TOKENIZE_WORDS_DUCKDB + """)
+SELECT token, file_id, CAST(COUNT(*) AS BIGINT) AS n, list_sort(list(DISTINCT line_no)) AS lines
+FROM words GROUP BY token, file_id
+"""

@@ -70,6 +70,7 @@ PAIRS = {
     "word_count": (X.word_count, X.WORD_COUNT_DUCKDB),
     "token_count": (X.token_count, X.TOKEN_COUNT_DUCKDB),
     "first_line": (X.first_line, X.FIRST_LINE_DUCKDB),
+    "text_index": (X.text_index, X.TEXT_INDEX_DUCKDB),
     "file_keywords": (X.file_keywords, X.FILE_KEYWORDS_DUCKDB),
 }
 

@@ -1,4 +1,5 @@
 from rillet.operators import text as X
+from rillet.sources.word_index import find_word, read_index, write_index
 
 # Tokenizer cases: text, word tokens, whitespace tokens.
 TOKEN_CASES = [
@@ -89,3 +90,15 @@ def test_folder_jobs_round_trip(spark, tmp_path):
         first = {r["token"]: r["n"] for r in job(spark, str(src), str(out)).collect()}
         again = {r["token"]: r["n"] for r in job(spark, str(src), str(out)).collect()}
         assert first == expected and again == expected
+
+
+def test_looking_up_a_word_reads_one_folder_of_the_index(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, "the cat, the dog"), (1, 3, "The cat"), (2, 1, "the end")], "file_id long, line_no long, value string")
+    places = X.token_places(X.tokenize_lines(lines, "words", ["file_id", "line_no"]))
+    write_index(places, f"{tmp_path}/index")
+    assert read_index(spark, f"{tmp_path}/index").count() == 6 == places.count()
+    assert sorted(tuple(r) for r in find_word(spark, f"{tmp_path}/index", "the").collect()) == [(1, 2, [1]), (2, 1, [1])]
+    assert [tuple(r) for r in find_word(spark, f"{tmp_path}/index", "cat").collect()] == [(1, 2, [1, 3])]
+    assert find_word(spark, f"{tmp_path}/index", "bird").count() == 0
+    plan = find_word(spark, f"{tmp_path}/index", "the")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan and "EqualTo(token,the)" in plan
