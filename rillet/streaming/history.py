@@ -28,11 +28,11 @@ HISTORY_SCHEMA = T.StructType([
 
 
 def _versions(job: ChangelogJob) -> BucketedTable:
-    return BucketedTable(job.state_folder("versions"), VERSIONS_SCHEMA, "account_id")
+    return BucketedTable(job.state_folder("versions"), VERSIONS_SCHEMA, ["account_id"])
 
 
 def _history(job: ChangelogJob) -> BucketedTable:
-    return BucketedTable(f"{job.root}/history", HISTORY_SCHEMA, "account_id")
+    return BucketedTable(f"{job.root}/history", HISTORY_SCHEMA, ["account_id"])
 
 
 def maintain_account_history(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:

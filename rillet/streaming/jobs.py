@@ -20,6 +20,7 @@ from rillet.functions.json_decode import decode_json
 from rillet.functions.types import Columns, struct_type
 from rillet.operators import definitions as D
 from rillet.operators.topics import MESSAGE_KEY, TOPIC_COLUMNS
+from rillet.streaming.buckets import BucketedTable
 from rillet.streaming.deliveries import run_on_messages
 from rillet.streaming.changelog import (
     Accumulator, ChangelogJob, IncrementalAggregate, IS_ADD, add_merge, max_merge, min_merge,
@@ -94,19 +95,30 @@ def failed_payments_changelog(log_stream: DataFrame, job: ChangelogJob) -> Strea
         F.col("status") == "failed").select(*PAYMENT_KEYS))
 
 
+def accumulated(job: ChangelogJob, name: str, agg: IncrementalAggregate, key_types: dict[str, T.DataType]) -> BucketedTable:
+    """The accumulators that a job keeps for ``agg``, one row per group."""
+    schema = agg.state_schema(key_types)
+    return BucketedTable(job.state_folder(name), schema, schema.fieldNames()[:-len(agg.accumulators)])
+
+
+def merge_delta(state: BucketedTable, agg: IncrementalAggregate, delta: DataFrame, batch_id: int) -> DataFrame:
+    """Merge a batch's written accumulators into ``state``, rewriting only their buckets; return the changes."""
+    touched = state.buckets_of(delta)
+    merged, changes = agg.step(state.before(delta.sparkSession, batch_id, touched), delta)
+    state.replace(merged, batch_id, touched)
+    return changes
+
+
 def aggregate_changelog(log_stream: DataFrame, job: ChangelogJob, topic: str,
                         agg: IncrementalAggregate, key_types: dict[str, T.DataType]) -> StreamingQuery:
     """Changelog of a grouped aggregate over typed rows of ``topic``."""
     spark = log_stream.sparkSession
-    schema = agg.state_schema(key_types)
+    state = accumulated(job, "accumulators", agg, key_types)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Only the batch's per-key accumulators are written: O(keys touched), not O(rows).
         delta = _stage(spark, job, agg.batch_delta(typed_rows(batch, topic)), "delta", batch_id)
-        old = job.read_state(spark, "accumulators", batch_id, schema)
-        new_state, changes = agg.step(old, delta)
-        job.write_state(spark, new_state, "accumulators", batch_id)
-        job.write_changes(changes, batch_id)
+        job.write_changes(merge_delta(state, agg, delta, batch_id), batch_id)
 
     return run_on_messages(job, log_stream, [topic], handle)
 
@@ -160,22 +172,17 @@ def payment_count_distribution_changelog(log_stream: DataFrame, job: ChangelogJo
         accumulators=[Accumulator("k", F.sum("w"), add_merge, T.LongType())],
         finish=lambda a: {"n_payments": a["n_payments"], "n_accounts": a["k"]},
         having=lambda r: r["n_accounts"] > 0)
-    inner_schema = inner.state_schema({"account_id": T.LongType()})
-    outer_schema = outer.state_schema({"n_payments": T.LongType()})
+    per_account = accumulated(job, "per_account", inner, {"account_id": T.LongType()})
+    per_count = accumulated(job, "per_count", outer, {"n_payments": T.LongType()})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = _stage(spark, job, inner.batch_delta(typed_rows(batch, "payments")), "delta",
                        batch_id)
-        old_inner = job.read_state(spark, "per_account", batch_id, inner_schema)
-        new_inner, inner_changes = inner.step(old_inner, delta)
-        inner_changes = _stage(spark, job, inner_changes, "per_account_changes", batch_id)
+        inner_changes = merge_delta(per_account, inner, delta, batch_id)
         weighted = inner_changes.select(
             "n_payments", F.when(F.col(IS_ADD), F.lit(1)).otherwise(F.lit(-1)).alias("w"))
-        old_outer = job.read_state(spark, "per_count", batch_id, outer_schema)
-        new_outer, changes = outer.step(old_outer, outer.batch_delta(weighted))
-        job.write_state(spark, new_inner, "per_account", batch_id)
-        job.write_state(spark, new_outer, "per_count", batch_id)
-        job.write_changes(changes, batch_id)
+        moved = _stage(spark, job, outer.batch_delta(weighted), "moved_accounts", batch_id)
+        job.write_changes(merge_delta(per_count, outer, moved, batch_id), batch_id)
 
     return run_on_messages(job, log_stream, ["payments"], handle)
 
@@ -273,14 +280,12 @@ def upsert_accounts(log_stream: DataFrame, job: ChangelogJob) -> StreamingQuery:
     version (greatest offset) and the number of versions."""
     spark = log_stream.sparkSession
     agg = accounts_upsert()
-    schema = agg.state_schema({"account_id": T.LongType()})
+    accounts = accumulated(job, "accounts", agg, {"account_id": T.LongType()})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = typed_rows(batch, "accounts").where(F.col("account_id").isNotNull())
         delta = _stage(spark, job, agg.batch_delta(rows), "delta", batch_id)
-        old = job.read_state(spark, "accounts", batch_id, schema)
-        new_state, _ = agg.step(old, delta)
-        job.write_state(spark, new_state, "accounts", batch_id)
+        merge_delta(accounts, agg, delta, batch_id)
 
     return run_on_messages(job, log_stream, ["accounts"], handle)
 
@@ -296,7 +301,7 @@ def latest_state(spark: SparkSession, job: ChangelogJob, name: str,
 
 def read_accounts_table(spark: SparkSession, job: ChangelogJob) -> DataFrame:
     agg = accounts_upsert()
-    state = latest_state(spark, job, "accounts", agg.state_schema({"account_id": T.LongType()}))
+    state = accumulated(job, "accounts", agg, {"account_id": T.LongType()}).latest(spark)
     out = agg.finish({"account_id": F.col("account_id"), "newest": F.col("newest"),
                       "n_versions": F.col("n_versions")})
     return state.select(*[c.alias(n) for n, c in out.items()])

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.streaming.changelog import Accumulator, ChangelogJob, IncrementalAggregate, add_merge
 from rillet.streaming.deliveries import run_on_messages
-from rillet.streaming.jobs import typed_rows
+from rillet.streaming.jobs import accumulated, merge_delta, typed_rows
 
 MOMENTS_TYPE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
                              T.StructField("squares", T.DoubleType())])
@@ -66,7 +66,7 @@ def metric_summary_changelog(log_stream: DataFrame, job: ChangelogJob) -> Stream
     readings as rows of their own, so one grouping updates the whole summary.
     """
     summary = metric_summary()
-    schema = summary.state_schema({"metric": T.StringType()})
+    state = accumulated(job, "summary", summary, {"metric": T.StringType()})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,8 +75,6 @@ def metric_summary_changelog(log_stream: DataFrame, job: ChangelogJob) -> Stream
         rows = readings.select("metric", "value", F.lit(True).alias("is_reading")).unionByName(
             devices.select("metric", F.lit(True).alias("new_device")), allowMissingColumns=True)
         delta = job.write_state(spark, summary.batch_delta(rows), "delta", batch_id)
-        state, changes = summary.step(job.read_state(spark, "summary", batch_id, schema), delta)
-        job.write_state(spark, state, "summary", batch_id)
-        job.write_changes(changes, batch_id)
+        job.write_changes(merge_delta(state, summary, delta, batch_id), batch_id)
 
     return run_on_messages(job, log_stream, ["readings"], handle)

@@ -107,7 +107,7 @@ def test_periods_do_not_depend_on_the_bucket_width(spark, width):
 
 def test_a_batch_writes_only_its_buckets(spark, tmp_path):
     rows = spark.range(100).selectExpr("id", "0 AS v")
-    table = BucketedTable(str(tmp_path), rows.schema, "id", buckets=8)
+    table = BucketedTable(str(tmp_path), rows.schema, ["id"], buckets=8)
     table.replace(rows, 0, table.buckets_of(rows))
     change = spark.createDataFrame([(7, 1)], rows.schema)
     for _ in range(2):  # the second time as after a stop
