@@ -1,9 +1,10 @@
 """Web pages as WARC archives: a deterministic sharded writer, and a reader.
 
-Pages are sorted by id and cut into ranges of about equal size. Each range is written by one task,
+Pages are sorted by id and cut into shards of about equal size. Each shard is written by one task,
 as files that end when their compressed size is reached. Names, headers and digests follow from the
 data alone, so a task that runs again writes the same files. A file is written under a temporary
-name and renamed when it is complete; the manifest, written last, lists the files of the archive.
+name and renamed when it is complete; the manifest, written last, lists the files of the archive, and
+only those are read back.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 
 from rillet.llm.frames import stage, tasks_for, utf8
 
-RANGES = 8192
+MANIFEST = "file string, records long, bytes long, sha256 string"
 READ_BYTES = 16_384
+READ_PER_TASK = 64_000_000  # compressed
 PRINTABLE = "!#$%&'()*+,/:;=?@[]~"
 
 
@@ -85,6 +89,23 @@ class RollingFile:
             self.number, self.out = self.number + 1, None
 
 
+def shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first ``page_id`` of every shard but the first: shards are neighbouring pages of about ``shard_bytes``.
+
+    Sizes are added up in the order of ids, by task for a range of ids each, so the result doesn't depend on how ids
+    are spread. It holds one number for each ``shard_bytes`` of pages, 24 MB for 100 TB in shards of 32 MB.
+    """
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stage(pages.where("page_id is not null").groupBy("page_id").agg(F.sum("size").alias("size"))
+                  .repartitionByRange(tasks, "page_id").withColumn("part", F.spark_partition_id()), "page-sizes")
+    earlier = sizes.groupBy("part").agg(F.sum("size").alias("whole")).select(
+        "part", (F.sum("whole").over(Window.orderBy("part")) - F.col("whole")).alias("earlier"))
+    before = F.col("earlier") + F.sum("size").over(Window.partitionBy("part").orderBy("page_id")) - F.col("size")
+    starts = (sizes.join(F.broadcast(earlier), "part").withColumn("shard", F.floor(before / shard_bytes))
+              .groupBy("shard").agg(F.min("page_id").alias("start")))
+    return np.sort(starts.select("start").toArrow()["start"].to_numpy())[1:]
+
+
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shard_bytes: int = 32_000_000,
                date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages(page_id, url, html)`` to ``folder`` and return the manifest.
@@ -103,18 +124,17 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shar
                    .where("first < last").drop("last"), "first-pages")
     revisits = known.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
 
-    low, high, total = known.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
-    width = ((high or 0) - (low or 0)) // RANGES + 1
-    place = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0)).cast("int")
-    # At most RANGES rows, so the window and the broadcast are small at any size of the table.
-    shards = (known.groupBy(place.alias("place")).agg(F.sum("size").alias("size"))
-              .withColumn("before", F.sum("size").over(Window.orderBy("place")) - F.col("size"))
-              .select("place", F.floor(F.col("before") / shard_bytes).cast("int").alias("shard")))
-    shards = F.broadcast(stage(shards, "page-ranges"))
+    total = known.agg(F.sum("size")).first()[0]
+    starts = shard_starts(known, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids, side="right"))
+
     # What a page revisits is sent along with the pages, ahead of the page itself.
     rows = (pages.select("page_id", F.lit(1).alias("kind"), "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("first"))
             .union(revisits.select("page_id", F.lit(0), F.lit(None), F.lit(None), "digest", "first"))
-            .withColumn("place", place).join(shards, "place").drop("place"))
+            .withColumn("shard", shard(F.coalesce("page_id", F.lit(-2**63)))))
     tasks = tasks_for(spark, total or 0, shard_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +164,8 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = 16_000_000, shar
     store.create_dir(path)
     order = [F.col("shard"), F.col("page_id"), F.col("kind"), F.col("url"), F.col("html")]
     (rows.repartition(tasks, "shard").sortWithinPartitions(*order)
-     .mapInArrow(write, "file string, records long, bytes long, sha256 string").write.parquet(f"{folder}/manifest"))
-    return spark.read.schema("file string, records long, bytes long, sha256 string").parquet(f"{folder}/manifest")
+     .mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest"))
+    return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -167,13 +187,24 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     ``page_id``, ``url``, ``record_type``, ``payload_bytes`` and ``payload_digest`` (of the full
     page, also for revisits), ``refers_to`` (a page id, for revisits) and ``html`` (null for
-    revisits). A record whose content does not fit its digest stops the read.
+    revisits). Only files that the manifest lists are read. An archive without a complete manifest, whose
+    writer was interrupted, is refused. A file that is missing or has another length than listed stops the
+    read, as does a record whose content does not fit its digest.
     """
+    store, path = fs.FileSystem.from_uri(folder)
+    if store.get_file_info(f"{path}/manifest/_SUCCESS").type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"{folder} holds no complete archive")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for content in batch.column(0):
+            for name, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                with store.open_input_file(f"{path}/{name}") as file:
+                    content = file.read()
+                if len(content) != size:
+                    raise ValueError(f"{name} has {len(content)} bytes, not {size}")
                 rows = []
-                for headers, block in parse_warc(content.as_py()):
+                for headers, block in parse_warc(content):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     response, digest = headers["WARC-Type"] == "response", headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     if headers["WARC-Block-Digest"] != f"sha1:{payload_digest(block)}" or response and payload_digest(payload) != digest:
@@ -186,6 +217,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("html", pa.string())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("content")
-    return files.mapInArrow(read, """page_id long, url string, record_type string, payload_bytes long,
+    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file", "bytes")
+    tasks = tasks_for(spark, files.agg(F.sum("bytes")).first()[0] or 0, READ_PER_TASK)
+    return files.repartition(tasks).mapInArrow(read, """page_id long, url string, record_type string, payload_bytes long,
                             payload_digest string, refers_to long, html string""")
