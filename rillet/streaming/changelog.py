@@ -9,7 +9,8 @@ Layout under a job's root folder (inside ``spark.checkpoint.dir``)::
 
     checkpoint/               Structured Streaming offsets and de-duplication state
     changes/batch_id=N/       changes of micro-batch N (overwritten if N is replayed)
-    state/<name>/batch_id=N/  state after micro-batch N (accumulators or input history)
+    state/<name>/batch_id=N/  state after micro-batch N, or its part of the input history
+    state/<name>/rows/        accumulators in buckets (see ``buckets``)
 
 Micro-batch N reads state written by N-1 and writes its own, so a replayed batch (sinks of
 ``foreachBatch`` are at-least-once) recomputes exactly what it wrote before. Everything inside
