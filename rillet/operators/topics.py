@@ -8,6 +8,8 @@ declared columns and set malformed messages aside with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,18 @@ def topic_scan(log: DataFrame) -> DataFrame:
     return log.select(*MESSAGE_KEY, "value").distinct()
 
 
-def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None) -> DataFrame:
-    """Well-formed messages of ``topic``: partition, offset and the declared columns."""
+def typed_topic(log: DataFrame, topic: str, columns: Columns | None = None,
+                only: Sequence[str] | None = None) -> DataFrame:
+    """Well-formed messages of ``topic``: partition, offset and the declared columns.
+
+    ``only`` names the columns to return; the others are still checked, but not shuffled.
+    """
     columns = columns if columns is not None else TOPIC_COLUMNS[topic]
     rows = log.where(F.col("topic") == F.lit(topic))
     decoded = decode_json(rows, columns, keep=["msg_partition", "msg_offset"])
     typed = decoded.where(F.col("malformed_reason").isNull()).drop("malformed_reason")
+    if only is not None:
+        typed = typed.select("msg_partition", "msg_offset", *only)
     # Repeated deliveries are identical rows, so filters on any column pass below this step.
     return typed.distinct()
 

@@ -11,6 +11,9 @@ table, as an independent check.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators.topics import TOPIC_COLUMNS, typed_topic
@@ -19,13 +22,15 @@ from rillet.plans.session_sql import run_sql
 from rillet.sources.tables import read_table
 
 
-def topic_view(folder: str, topic: str):
-    """Builder of the typed view of ``topic`` from the log in ``folder``."""
-    return lambda s: typed_topic(read_table(s, folder, "topic_messages"), topic)
+def topic_view(folder: str, topic: str, only: Sequence[str] | None = None):
+    """Builder of the typed view of ``topic`` (of its columns ``only``) from the log in ``folder``."""
+    return lambda s: typed_topic(read_table(s, folder, "topic_messages"), topic, only=only)
 
 
 def _run(spark: SparkSession, folder: str, sql: str, *topics: str) -> DataFrame:
-    return run_sql(spark, {t: topic_view(folder, t) for t in topics}, sql)
+    """Run a statement that spells out its columns: views hold only those that occur in its text."""
+    words = set(re.findall(r"\w+", sql))
+    return run_sql(spark, {t: topic_view(folder, t, [c for c, _ in TOPIC_COLUMNS[t] if c in words]) for t in topics}, sql)
 
 
 def _duck(*topics: str) -> str:

@@ -97,3 +97,10 @@ def test_binding_bucket_width_does_not_matter(spark, bucket_us):
         read_table(spark, folder, "sql_requests"), bucket_us))
     want = rows_of_duckdb(C.STATEMENT_TABLE_BINDING_DUCKDB, folder, TABLES)
     assert got == want, diff(got, want)
+
+
+def test_unused_columns_are_not_shuffled(spark):
+    from conftest import data_dir
+    plan = Q.sql_nested_agg(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    distinct = [line for line in plan.splitlines() if "Aggregate [msg_partition" in line]
+    assert len(distinct) == 1 and "account_id" in distinct[0] and "note" not in distinct[0]
