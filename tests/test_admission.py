@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillet.plans.session_queries import admit
+from rillet.plans.session_queries import _statements, admit, admit_all
 from rillet.plans.session_sql import run_sql
 
 TABLES = {"payments": {"layout": "p", "column_names": ["pay_id"], "column_types": ["long"]},
@@ -49,3 +49,20 @@ def test_isolated_sessions_keep_settings(spark):
         assert got.sparkSession.conf.get("spark.sql.shuffle.partitions") == "13"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_statements_are_told_apart_by_tables_they_may_name(spark):
+    """Requests as (text, visible tables); the declaration of a table that a text can't name doesn't count."""
+    requests = [
+        ("SELECT id FROM Orders", {"orders": "long", "notes": "int"}), ("SELECT id FROM Orders", {"orders": "long", "notes": "string"}),
+        ("SELECT id FROM Orders", {"orders": "int"}), ("SELECT * FROM IDENTIFIER('no' || 'tes')", {"orders": "long", "notes": "int"}),
+        ("SELECT id FROM `a``b`", {"a`b": "int", "notes": "int"}), ("SELECT 1", {"orders": "long", "notes": "int"}), ("SELECT 1", {})]
+    rows = [(seq, "a", sql, name, name and ["id"], name and [kind])
+            for seq, (sql, tables) in enumerate(requests) for name, kind in (tables or {None: None}).items()]
+    bindings = spark.createDataFrame(
+        rows, "request_seq LONG, session STRING, sql_text STRING, table_name STRING, column_names ARRAY<STRING>, column_types ARRAY<STRING>")
+    found = {r.seq: r for r in _statements(bindings).collect()}
+    assert found[0].statement_id == found[1].statement_id
+    assert len({r.statement_id for r in found.values()}) == len(requests) - 1
+    statements = {seq: (r.sql_text, {t.table_name: t for t in r.tables}) for seq, r in found.items()}
+    assert admit_all(spark, statements, lambda admitted, reason, _: reason) == {**dict.fromkeys(range(6)), 6: "no_tables"}
